@@ -95,3 +95,37 @@ def assemble_vectors(cells: DataFrame) -> DataFrame:
     rows = (cells.groupBy(DS, "ts_ms")
             .agg(F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("pv")))
     return rows.select(DS, "ts_ms", F.transform("pv", lambda x: x["value"]).alias("features"))
+
+
+def positions_by_name(cells: DataFrame, name_col: str = "series") -> DataFrame:
+    """Number the distinct series names of each dataset 0..M-1 in ascending byte order.
+
+    Adds column pos.  Only the distinct names (at most M per dataset) are ranked.
+    """
+    from pyspark.sql import Window
+
+    names = cells.select(DS, name_col).distinct()
+    ranked = names.withColumn(
+        "pos", (F.row_number().over(Window.partitionBy(DS).orderBy(name_col)) - 1).cast("int"))
+    return cells.join(F.broadcast(ranked), [DS, name_col])
+
+
+def require_complete(cells: DataFrame, what: str) -> None:
+    """Raise ValueError unless every (dataset, timestamp) of the grid has all M finite cells.
+
+    The grid is every timestamp having a cell of any series.  ``cells`` hold
+    one row per (dataset_name, pos, ts_ms) with the aggregated value, null when
+    the cell only had null inputs.
+    """
+    widths = cells.groupBy(DS).agg(F.countDistinct("pos").alias("m"))
+    per_ts = (cells.groupBy(DS, "ts_ms")
+              .agg(F.sum(is_finite(F.col("value")).cast("int")).alias("good")))
+    summary = (per_ts.join(F.broadcast(widths), DS)
+               .agg(F.count(F.lit(1)).alias("n_ts"),
+                    F.sum(F.col("m") - F.col("good")).alias("missing"))
+               .collect()[0])
+    if summary["n_ts"] == 0:
+        raise ValueError(f"{what}: no timestamps")
+    if summary["missing"]:
+        raise ValueError(f"{what}: {summary['missing']} of the grid cells are missing or not "
+                         f"finite over {summary['n_ts']} timestamps")

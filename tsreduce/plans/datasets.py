@@ -23,6 +23,7 @@ from tsreduce.functions.columns import DEFAULT_PATTERN, pc_name
 from tsreduce.operators import matrix, pca
 from tsreduce.operators.current import current_points
 from tsreduce.operators.joins import broadcast_if_small
+from tsreduce.operators.reduction import Reduction
 from tsreduce.sources.tables import Tables
 
 DS = matrix.DS
@@ -76,36 +77,31 @@ class DatasetReduction:
 
     # -- matrix and model -------------------------------------------------
     @cached_property
+    def core(self) -> Reduction:
+        return Reduction(self.cells, self.size, self.k)
+
+    @property
     def vectors(self) -> DataFrame:
-        return matrix.assemble_vectors(self.cells)
+        return self.core.vectors
 
-    @cached_property
+    @property
     def stats(self) -> DataFrame:
-        return pca.column_stats(self.cells)
+        return self.core.stats
 
-    @cached_property
-    def means(self) -> DataFrame:
-        return pca.mean_vectors(self.stats)
-
-    @cached_property
-    def centred(self) -> DataFrame:
-        return pca.centre(self.vectors, self.means, self.size)
-
-    @cached_property
+    @property
     def covariance(self) -> DataFrame:
-        return pca.covariance(self.centred, self.means, self.size)
+        return self.core.covariance
 
-    @cached_property
+    @property
     def axes(self) -> DataFrame:
-        return pca.fit_axes(self.covariance, self.k)
+        return self.core.axes
 
-    @cached_property
+    @property
     def model(self) -> DataFrame:
-        return pca.axis_arrays(self.axes).join(self.means.select(DS, "mean"), DS)
+        return self.core.model
 
     def scores(self, centred: bool) -> DataFrame:
-        src = self.centred if centred else self.vectors
-        return pca.scores_long(pca.project(src, self.model, self.size, self.k, centred))
+        return self.core.scores(centred)
 
     def series_ids(self, axes: DataFrame) -> DataFrame:
         small = broadcast_if_small(self.members, self.n_members * 160)
@@ -167,7 +163,7 @@ def variance_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uncentred scores as columns pc_1 and pc_2, one row per timestamp."""
     r = _reduction(spark, tables_dir)
-    scored = pca.project(r.vectors, r.model, r.size, r.k, centred=False)
+    scored = r.core.score_arrays(centred=False)
     return scored.select(DS, "ts_ms", F.col("scores")[0].alias("pc_1"),
                          F.col("scores")[1].alias("pc_2"))
 
@@ -191,12 +187,8 @@ def standardized_pca(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Variance table after z-normalising each member column (constant columns become 0)."""
     r = _reduction(spark, tables_dir)
     std = r.stats.select(DS, "pos", "mean", "std")
-    z = (r.cells.join(F.broadcast(std) if r.n_members * 64 < 64 << 20 else std, [DS, "pos"])
+    z = (r.cells.join(broadcast_if_small(std, r.n_members * 96), [DS, "pos"])
          .withColumn("value", F.when(F.col("std") > 0, (F.col("value") - F.col("mean")) / F.col("std"))
                      .otherwise(F.lit(0.0)))
          .select(DS, "pos", "ts_ms", "value"))
-    vectors = matrix.assemble_vectors(z)
-    means = pca.mean_vectors(pca.column_stats(z))
-    centred = pca.centre(vectors, means, r.size)
-    axes = pca.fit_axes(pca.covariance(centred, means, r.size), r.k)
-    return pca.variance_table(axes)
+    return Reduction(z, r.size, r.k).variance
