@@ -25,3 +25,13 @@ def broadcast_if_small(df: DataFrame, est_bytes: int,
     if est_bytes <= limit_bytes:
         return F.broadcast(df)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small summary table to the checkpoint folder and read it back.
+
+    Used for per-request and per-dataset summaries that many later plans
+    reuse: it cuts their lineage, so later plans stay small and a lost
+    executor does not force the summary to be recomputed.
+    """
+    return df.checkpoint(eager=True)
