@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from tsreduce.operators import matrix, pca
+from tsreduce.operators.joins import materialize
 
 DS = matrix.DS
 
@@ -28,7 +30,8 @@ class Reduction:
 
     @cached_property
     def vectors(self) -> DataFrame:
-        return matrix.assemble_vectors(self.cells)
+        # Read by the covariance pass and by the projection.
+        return matrix.assemble_vectors(self.cells).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def stats(self) -> DataFrame:
@@ -36,7 +39,8 @@ class Reduction:
 
     @cached_property
     def means(self) -> DataFrame:
-        return pca.mean_vectors(self.stats)
+        # One row per dataset, joined by several plans.
+        return materialize(pca.mean_vectors(self.stats))
 
     @cached_property
     def centred(self) -> DataFrame:
@@ -48,7 +52,8 @@ class Reduction:
 
     @cached_property
     def axes(self) -> DataFrame:
-        return pca.fit_axes(self.covariance, self.k, self.k_per_dataset, self.size)
+        # The model: M x k loadings per dataset.
+        return materialize(pca.fit_axes(self.covariance, self.k, self.k_per_dataset, self.size))
 
     @cached_property
     def model(self) -> DataFrame:

@@ -16,13 +16,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsreduce.functions.columns import DEFAULT_PATTERN, pc_name
 from tsreduce.operators import matrix, pca
 from tsreduce.operators.current import current_points
-from tsreduce.operators.joins import broadcast_if_small
+from tsreduce.operators.joins import broadcast_if_small, materialize
 from tsreduce.operators.reduction import Reduction
 from tsreduce.sources.tables import Tables
 
@@ -65,7 +66,10 @@ class DatasetReduction:
     # -- eligibility ------------------------------------------------------
     @cached_property
     def status(self) -> DataFrame:
-        return matrix.eligibility(self.tables.ts_datasets, self.members, self.cells_all)
+        # One row per dataset; written once so the many plans that filter on
+        # it do not recompute the eligibility aggregations.
+        return materialize(matrix.eligibility(self.tables.ts_datasets, self.members,
+                                              self.cells_all))
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -73,7 +77,9 @@ class DatasetReduction:
 
     @cached_property
     def cells(self) -> DataFrame:
-        return matrix.restrict_to(self.cells_all, self.eligible, self.n_datasets)
+        # Read by the means, the vectors and the projection; kept once.
+        return (matrix.restrict_to(self.cells_all, self.eligible, self.n_datasets)
+                .persist(StorageLevel.MEMORY_AND_DISK))
 
     # -- matrix and model -------------------------------------------------
     @cached_property
