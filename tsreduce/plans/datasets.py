@@ -198,3 +198,47 @@ def standardized_pca(spark: SparkSession, tables_dir: str) -> DataFrame:
                      .otherwise(F.lit(0.0)))
          .select(DS, "pos", "ts_ms", "value"))
     return Reduction(z, r.size, r.k).variance
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+
+# Status of each dataset, following the definition of T (pos 0's timestamps)
+# member by member rather than the aggregate shortcut the Spark plan uses.
+ELIGIBLE_DATASETS_SQL = """
+WITH cur AS (
+  SELECT series_id, ts_ms, value FROM (
+    SELECT series_id, ts_ms, value,
+           row_number() OVER (PARTITION BY series_id, ts_ms
+                              ORDER BY loaded_at DESC, value DESC NULLS LAST) AS rn
+    FROM ts_points) WHERE rn = 1),
+cells AS (SELECT m.dataset_name, m.pos, c.ts_ms, c.value
+          FROM ts_members m JOIN cur c USING (series_id)),
+w AS (SELECT dataset_name, count(*) AS m FROM ts_members GROUP BY dataset_name),
+ps AS (SELECT m.dataset_name, m.pos, count(c.ts_ms) AS n,
+              sum(CASE WHEN c.ts_ms IS NOT NULL AND (c.value IS NULL OR isnan(c.value)
+                                                     OR isinf(c.value)) THEN 1 ELSE 0 END) AS nbad,
+              min(c.value) AS vmin, max(c.value) AS vmax
+       FROM ts_members m LEFT JOIN cells c USING (dataset_name, pos) GROUP BY ALL),
+pd AS (SELECT dataset_name, sum(CASE WHEN n = 0 THEN 1 ELSE 0 END) AS n_unknown,
+              sum(nbad) AS n_bad, sum(CASE WHEN vmin = vmax THEN 1 ELSE 0 END) AS n_const
+       FROM ps GROUP BY dataset_name),
+t0 AS (SELECT dataset_name, ts_ms FROM cells WHERE pos = 0),
+nt AS (SELECT dataset_name, count(*) AS n_t FROM t0 GROUP BY dataset_name),
+tm AS (SELECT c.dataset_name, c.pos, count(*) AS n_all, count(t0.ts_ms) AS n_in
+       FROM cells c LEFT JOIN t0 USING (dataset_name, ts_ms) GROUP BY ALL),
+mm AS (SELECT tm.dataset_name,
+              sum(CASE WHEN n_all <> coalesce(nt.n_t, 0) OR n_in <> coalesce(nt.n_t, 0)
+                       THEN 1 ELSE 0 END) AS n_mismatch
+       FROM tm LEFT JOIN nt USING (dataset_name) GROUP BY tm.dataset_name)
+SELECT d.dataset_name, CAST(coalesce(w.m, 0) AS INTEGER) AS n_series,
+       CAST(coalesce(nt.n_t, 0) AS BIGINT) AS n_points,
+       CASE WHEN coalesce(w.m, 0) = 0 THEN 'no_members'
+            WHEN w.m < 3 THEN 'too_few_series'
+            WHEN pd.n_unknown > 0 THEN 'unknown_series'
+            WHEN mm.n_mismatch > 0 THEN 'grid_mismatch'
+            WHEN pd.n_bad > 0 THEN 'bad_value'
+            WHEN coalesce(nt.n_t, 0) < 3 THEN 'too_few_points'
+            WHEN pd.n_const = w.m THEN 'constant'
+            ELSE 'eligible' END AS status
+FROM ts_datasets d LEFT JOIN w USING (dataset_name) LEFT JOIN pd USING (dataset_name)
+LEFT JOIN nt USING (dataset_name) LEFT JOIN mm USING (dataset_name)"""

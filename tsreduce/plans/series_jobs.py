@@ -252,3 +252,195 @@ def read_table(spark: SparkSession, tables_dir: str) -> DataFrame:
             raise TableNotFoundError("no request names a table")
         hit = first
     return read_table_entry(t.stored_tables, hit[0]["table_name"])
+
+
+# -- reference SQL (DuckDB, over the input tables registered under their names) --
+
+# Current point per (series_id, ts_ms): latest load, then greatest value
+# (null lowest, NaN highest), as one CTE body.
+CURRENT_POINTS_CTE = """
+cur AS (
+  SELECT series_id, ts_ms, value FROM (
+    SELECT series_id, ts_ms, value,
+           row_number() OVER (PARTITION BY series_id, ts_ms
+                              ORDER BY loaded_at DESC, value DESC NULLS LAST) AS rn
+    FROM ts_points) WHERE rn = 1)"""
+
+FINITE = "value IS NOT NULL AND NOT isnan(value) AND NOT isinf(value)"
+
+# Current metadata entry per (series_id, name) with the integer reading of grid keys.
+CURRENT_METADATA_CTE = """
+cm AS (
+  SELECT series_id, name, trim(value) AS value, dtype,
+         CASE WHEN name IN ('start_date', 'end_date', 'ref_period', 'nb_points')
+              THEN try_cast(trunc(try_cast(trim(value) AS DECIMAL(38, 9))) AS BIGINT) END
+           AS num_value
+  FROM (SELECT *, row_number() OVER (PARTITION BY series_id, name
+                                     ORDER BY updated_at DESC, value DESC NULLS LAST,
+                                              dtype DESC NULLS LAST) AS rn
+        FROM ts_meta) WHERE rn = 1)"""
+
+GRID_METADATA_CTE = CURRENT_METADATA_CTE + """,
+gm AS (
+  SELECT series_id,
+         max(CASE WHEN name = 'start_date' THEN num_value END) AS start_ms,
+         max(CASE WHEN name = 'end_date' THEN num_value END) AS end_ms,
+         max(CASE WHEN name = 'ref_period' THEN num_value END) AS period_ms,
+         max(CASE WHEN name = 'nb_points' THEN num_value END) AS n_points
+  FROM cm GROUP BY series_id)"""
+
+INGEST_POINTS_SQL = f"""
+WITH {CURRENT_POINTS_CTE}
+SELECT series_id, ts_ms, value FROM cur WHERE {FINITE}"""
+
+COUNT_POINTS_SQL = f"""
+WITH {CURRENT_POINTS_CTE}
+SELECT series_id, count(*) AS n_points FROM cur WHERE {FINITE} GROUP BY series_id"""
+
+PROFILE_SERIES_SQL = """
+WITH k AS (SELECT DISTINCT series_id, ts_ms FROM ts_points),
+g AS (SELECT series_id, ts_ms - lag(ts_ms) OVER (PARTITION BY series_id ORDER BY ts_ms) AS gap
+      FROM k),
+c AS (SELECT series_id, gap, count(*) AS n FROM g WHERE gap IS NOT NULL GROUP BY ALL),
+p AS (SELECT series_id, gap FROM (
+        SELECT series_id, gap,
+               row_number() OVER (PARTITION BY series_id ORDER BY n DESC, gap ASC) AS rn
+        FROM c) WHERE rn = 1)
+SELECT k.series_id, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, any_value(p.gap) AS period_ms,
+       count(*) AS n_points
+FROM k LEFT JOIN p USING (series_id) GROUP BY k.series_id"""
+
+INGEST_METADATA_SQL = f"""
+WITH {CURRENT_METADATA_CTE}
+SELECT series_id, name, value, dtype, num_value FROM cm"""
+
+READ_METADATA_SQL = f"""
+WITH {GRID_METADATA_CTE}
+SELECT series_id, start_ms, end_ms, period_ms, n_points FROM gm"""
+
+CHUNK_BY_TIME_SQL = f"""
+WITH {CURRENT_POINTS_CTE}, {GRID_METADATA_CTE}
+SELECT c.series_id, c.ts_ms,
+       CAST(floor((c.ts_ms - g.start_ms) / (g.period_ms * 50000.0)) AS BIGINT) AS chunk
+FROM cur c JOIN gm g USING (series_id)
+WHERE {FINITE.replace('value', 'c.value')} AND g.start_ms IS NOT NULL AND g.period_ms > 0"""
+
+METADATA_DRIFT_SQL = f"""
+WITH {GRID_METADATA_CTE},
+k AS (SELECT DISTINCT series_id, ts_ms FROM ts_points),
+g AS (SELECT series_id, ts_ms - lag(ts_ms) OVER (PARTITION BY series_id ORDER BY ts_ms) AS gap
+      FROM k),
+c AS (SELECT series_id, gap, count(*) AS n FROM g WHERE gap IS NOT NULL GROUP BY ALL),
+p AS (SELECT series_id, gap FROM (
+        SELECT series_id, gap,
+               row_number() OVER (PARTITION BY series_id ORDER BY n DESC, gap ASC) AS rn
+        FROM c) WHERE rn = 1),
+o AS (SELECT k.series_id, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms,
+             any_value(p.gap) AS period_ms, count(*) AS n_points
+      FROM k LEFT JOIN p USING (series_id) GROUP BY k.series_id),
+pairs AS (
+  SELECT series_id, 'start_date' AS name, gm.start_ms AS stored, o.start_ms AS observed
+    FROM gm JOIN o USING (series_id)
+  UNION ALL SELECT series_id, 'end_date', gm.end_ms, o.end_ms FROM gm JOIN o USING (series_id)
+  UNION ALL SELECT series_id, 'ref_period', gm.period_ms, o.period_ms
+    FROM gm JOIN o USING (series_id)
+  UNION ALL SELECT series_id, 'nb_points', gm.n_points, o.n_points
+    FROM gm JOIN o USING (series_id))
+SELECT series_id, name, stored, observed FROM pairs
+WHERE stored IS NOT NULL AND observed IS NOT NULL AND stored <> observed"""
+
+READ_SERIES_SQL = f"""
+WITH {CURRENT_POINTS_CTE}, {GRID_METADATA_CTE},
+b AS (SELECT m.dataset_name, g.start_ms AS lo, g.end_ms AS hi
+      FROM ts_members m JOIN gm g USING (series_id)
+      WHERE m.pos = 0 AND g.start_ms IS NOT NULL AND g.end_ms IS NOT NULL)
+SELECT m.dataset_name, m.pos, m.series_id, c.ts_ms, c.value
+FROM ts_members m JOIN b USING (dataset_name) JOIN cur c USING (series_id)
+WHERE c.ts_ms BETWEEN b.lo AND b.hi"""
+
+CHECK_METADATA_SQL = f"""
+WITH {GRID_METADATA_CTE}
+SELECT m.dataset_name, m.pos, m.series_id,
+       CASE WHEN g.start_ms IS NULL OR g.end_ms IS NULL THEN 'missing_dates'
+            WHEN g.period_ms IS NULL THEN 'missing_period' END AS reason
+FROM ts_members m LEFT JOIN gm g USING (series_id)"""
+
+CHECK_ALIGNMENT_SQL = f"""
+WITH {GRID_METADATA_CTE},
+mg AS (SELECT m.dataset_name, m.pos, g.start_ms, g.end_ms, g.period_ms,
+              CASE WHEN g.start_ms IS NULL OR g.end_ms IS NULL THEN 'missing_dates'
+                   WHEN g.period_ms IS NULL THEN 'missing_period' END AS reason
+       FROM ts_members m LEFT JOIN gm g USING (series_id)),
+f AS (SELECT dataset_name, start_ms AS s0, end_ms AS e0, period_ms AS p0 FROM mg WHERE pos = 0),
+x AS (SELECT mg.dataset_name, mg.pos,
+             CASE WHEN reason IS NOT NULL THEN reason
+                  WHEN pos > 0 AND start_ms IS DISTINCT FROM s0 THEN 'start'
+                  WHEN pos > 0 AND end_ms IS DISTINCT FROM e0 THEN 'end'
+                  WHEN pos > 0 AND period_ms IS DISTINCT FROM p0 THEN 'period' END AS fail
+      FROM mg LEFT JOIN f USING (dataset_name)),
+b AS (SELECT dataset_name, pos, fail FROM (
+        SELECT *, row_number() OVER (PARTITION BY dataset_name ORDER BY pos) AS rn
+        FROM x WHERE fail IS NOT NULL) WHERE rn = 1)
+SELECT d.dataset_name, coalesce(b.fail, 'aligned') AS status, b.pos AS bad_pos,
+       CASE WHEN b.fail IS NULL THEN f.s0 END AS start_ms,
+       CASE WHEN b.fail IS NULL THEN f.e0 END AS end_ms,
+       CASE WHEN b.fail IS NULL THEN f.p0 END AS period_ms
+FROM (SELECT DISTINCT dataset_name FROM ts_members) d
+LEFT JOIN b USING (dataset_name) LEFT JOIN f USING (dataset_name)"""
+
+GRID_COMPLETENESS_SQL = f"""
+WITH {CURRENT_POINTS_CTE},
+cells AS (SELECT m.dataset_name, m.pos, c.ts_ms, c.value
+          FROM ts_members m JOIN cur c USING (series_id)),
+g AS (SELECT dataset_name, count(DISTINCT ts_ms) AS n_ts, count(*) AS present,
+             sum(CASE WHEN value IS NULL OR isnan(value) OR isinf(value) THEN 1 ELSE 0 END) AS bad
+      FROM cells GROUP BY dataset_name),
+raw AS (SELECT series_id, count(*) AS n_raw, count(DISTINCT ts_ms) AS n_cur
+        FROM ts_points GROUP BY series_id),
+mem AS (SELECT dataset_name, count(*) AS n_series,
+               sum(coalesce(n_raw, 0) - coalesce(n_cur, 0)) AS rep
+        FROM ts_members LEFT JOIN raw USING (series_id) GROUP BY dataset_name)
+SELECT mem.dataset_name, CAST(n_series AS INTEGER) AS n_series,
+       CAST(coalesce(n_ts, 0) AS BIGINT) AS n_timestamps,
+       CAST(n_series * coalesce(n_ts, 0) - coalesce(present, 0) AS BIGINT) AS missing_cells,
+       CAST(coalesce(bad, 0) AS BIGINT) AS bad_cells, CAST(rep AS BIGINT) AS repeated_rows
+FROM mem LEFT JOIN g USING (dataset_name)"""
+
+DATASET_SERIES_LIST_SQL = """
+SELECT m.dataset_name, m.pos, m.series_id, r.func_id,
+       count(*) OVER (PARTITION BY m.dataset_name, m.series_id) > 1 AS listed_twice
+FROM ts_members m LEFT JOIN ts_refs r USING (series_id)"""
+
+# Output names of requests whose params are a JSON object with an integer
+# n_components >= 1 and an absent, null or string fid_pattern.
+NAME_COMPONENTS_CTE = """
+ok AS (
+  SELECT request_id, CAST(json_extract(params, '$.n_components') AS BIGINT) AS k,
+         CASE WHEN json_type(params, '$.fid_pattern') = 'VARCHAR'
+              THEN json_extract_string(params, '$.fid_pattern') ELSE 'PC{pc_id}' END AS pattern
+  FROM (SELECT * FROM pca_requests WHERE json_valid(params))
+  WHERE json_type(params) = 'OBJECT'
+    AND json_type(params, '$.n_components') IN ('UBIGINT', 'BIGINT')
+    AND (json_type(params, '$.fid_pattern') IS NULL
+         OR json_type(params, '$.fid_pattern') IN ('NULL', 'VARCHAR'))),
+names AS (
+  SELECT request_id, CAST(pc_id AS INTEGER) AS pc_id,
+         CASE WHEN contains(pattern, '{pc_id}')
+              THEN replace(pattern, '{pc_id}', CAST(pc_id AS VARCHAR))
+              ELSE pattern || '_PC' || CAST(pc_id AS VARCHAR) END AS func_id
+  FROM ok, generate_series(1, ok.k) AS s(pc_id)
+  WHERE ok.k >= 1)"""
+
+NAME_COMPONENTS_SQL = f"""
+WITH {NAME_COMPONENTS_CTE}
+SELECT request_id, pc_id, func_id FROM names"""
+
+CHECK_NAME_CONFLICTS_SQL = f"""
+WITH {NAME_COMPONENTS_CTE}
+SELECT request_id, pc_id, func_id FROM names
+WHERE func_id IN (SELECT func_id FROM ts_refs)"""
+
+RESOLVE_FUNC_IDS_SQL = f"""
+WITH {NAME_COMPONENTS_CTE}
+SELECT n.func_id, r.series_id FROM (SELECT DISTINCT func_id FROM names) n
+LEFT JOIN ts_refs r USING (func_id)"""

@@ -149,7 +149,8 @@ class Store:
         if self.base is None:
             return own
         base = self.base.ts_refs.withColumn("request_id", F.lit(None).cast("bigint"))
-        return base.unionByName(own)
+        # A name registered again by the store supersedes the base entry.
+        return base.join(own.select("func_id"), "func_id", "left_anti").unionByName(own)
 
     def table_catalog(self) -> DataFrame:
         own = self._read("table_catalog", CATALOG_SCHEMA).select(
@@ -157,7 +158,7 @@ class Store:
         if self.base is None:
             return own
         base = self.base.stored_tables.withColumn("request_id", F.lit(None).cast("bigint"))
-        return base.unionByName(own)
+        return base.join(own.select("table_name"), "table_name", "left_anti").unionByName(own)
 
     def table(self, name: str) -> DataFrame:
         """Rows of one stored table, read from its partition alone."""
