@@ -28,10 +28,25 @@ def broadcast_if_small(df: DataFrame, est_bytes: int,
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a small summary table to the checkpoint folder and read it back.
+    """Write a small summary table to the shared scratch folder and read it back.
 
     Used for per-request and per-dataset summaries that many later plans
-    reuse: it cuts their lineage, so later plans stay small and a lost
+    reuse.  The written table cuts their lineage, so later plans start from
+    a file scan instead of repeating the summary's whole plan, and a lost
     executor does not force the summary to be recomputed.
     """
+    from tsreduce.sources.store import fresh_dir
+
+    path = fresh_dir(df.sparkSession, "summary")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write a small table to the checkpoint folder and read it back.
+
+    Used inside iterations, where each pass builds on the previous one: the
+    reliable checkpoint keeps the plan from growing with the passes and
+    survives lost executors.
+    """
     return df.checkpoint(eager=True)

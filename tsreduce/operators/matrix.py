@@ -97,35 +97,37 @@ def assemble_vectors(cells: DataFrame) -> DataFrame:
     return rows.select(DS, "ts_ms", F.transform("pv", lambda x: x["value"]).alias("features"))
 
 
-def positions_by_name(cells: DataFrame, name_col: str = "series") -> DataFrame:
+def positions_by_name(cells: DataFrame, name_col: str = "series") -> tuple[DataFrame, int]:
     """Number the distinct series names of each dataset 0..M-1 in ascending byte order.
 
-    Adds column pos.  Only the distinct names (at most M per dataset) are ranked.
+    Adds column pos and returns the number of (dataset, name) pairs.  Only
+    the distinct names, at most the model width per dataset, reach the
+    driver; they come back as a broadcast lookup.
     """
-    from pyspark.sql import Window
+    names = sorted({(r[DS], r[name_col]) for r in cells.select(DS, name_col).distinct().collect()},
+                   key=lambda x: (x[0].encode("utf-8"), x[1].encode("utf-8")))
+    rows, seen = [], {}
+    for ds, name in names:
+        pos = seen.get(ds, 0)
+        seen[ds] = pos + 1
+        rows.append((ds, name, pos))
+    spark = cells.sparkSession
+    lookup = spark.createDataFrame(rows, f"{DS} string, {name_col} string, pos int")
+    return cells.join(F.broadcast(lookup), [DS, name_col]), len(rows)
 
-    names = cells.select(DS, name_col).distinct()
-    ranked = names.withColumn(
-        "pos", (F.row_number().over(Window.partitionBy(DS).orderBy(name_col)) - 1).cast("int"))
-    return cells.join(F.broadcast(ranked), [DS, name_col])
 
-
-def require_complete(cells: DataFrame, what: str) -> None:
-    """Raise ValueError unless every (dataset, timestamp) of the grid has all M finite cells.
+def require_complete(cells: DataFrame, what: str, width: int) -> None:
+    """Raise ValueError unless every grid timestamp has all ``width`` finite cells.
 
     The grid is every timestamp having a cell of any series.  ``cells`` hold
-    one row per (dataset_name, pos, ts_ms) with the aggregated value, null when
-    the cell only had null inputs.
+    one row per (pos, ts_ms) of one dataset, with the aggregated value, null
+    when the cell only had null inputs.  One aggregation decides it.
     """
-    widths = cells.groupBy(DS).agg(F.countDistinct("pos").alias("m"))
-    per_ts = (cells.groupBy(DS, "ts_ms")
-              .agg(F.sum(is_finite(F.col("value")).cast("int")).alias("good")))
-    summary = (per_ts.join(F.broadcast(widths), DS)
-               .agg(F.count(F.lit(1)).alias("n_ts"),
-                    F.sum(F.col("m") - F.col("good")).alias("missing"))
-               .collect()[0])
-    if summary["n_ts"] == 0:
+    s = cells.agg(F.countDistinct("ts_ms").alias("n_ts"),
+                  F.sum(is_finite(F.col("value")).cast("long")).alias("good")).collect()[0]
+    if not s["n_ts"]:
         raise ValueError(f"{what}: no timestamps")
-    if summary["missing"]:
-        raise ValueError(f"{what}: {summary['missing']} of the grid cells are missing or not "
-                         f"finite over {summary['n_ts']} timestamps")
+    missing = s["n_ts"] * width - (s["good"] or 0)
+    if missing:
+        raise ValueError(f"{what}: {missing} of the {s['n_ts'] * width} grid cells are missing "
+                         f"or not finite")

@@ -26,13 +26,14 @@ DS = matrix.DS
 K = 2
 
 
-def _reduce_named_cells(cells: DataFrame, what: str, width_bound: int) -> Reduction:
+def _reduce_named_cells(cells: DataFrame, what: str) -> Reduction:
     # The aggregated grid (buckets x series) is small next to its source, and
     # the check, the fit and the projection all read it: keep it once.
-    ranked = (matrix.positions_by_name(cells, "series").select(DS, "pos", "ts_ms", "value")
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    matrix.require_complete(ranked, what)
-    return Reduction(ranked, SizeBound(1, width_bound), K)
+    kept = cells.persist(StorageLevel.MEMORY_AND_DISK)
+    ranked, width = matrix.positions_by_name(kept, "series")
+    ranked = ranked.select(DS, "pos", "ts_ms", "value")
+    matrix.require_complete(ranked, what, width)
+    return Reduction(ranked, SizeBound(1, width), K)
 
 
 def _variance(r: Reduction) -> DataFrame:
@@ -41,9 +42,8 @@ def _variance(r: Reduction) -> DataFrame:
 
 def event_type_reduction(spark: SparkSession, tables_dir: str, unit: str) -> Reduction:
     events = Tables(spark, tables_dir).events
-    cells = derived.event_type_cells(events, unit, "events").persist(StorageLevel.MEMORY_AND_DISK)
-    n_types = cells.select("series").distinct().count()
-    return _reduce_named_cells(cells, f"events by {unit.lower()}", n_types)
+    cells = derived.event_type_cells(events, unit, "events")
+    return _reduce_named_cells(cells, f"events by {unit.lower()}")
 
 
 def reduce_event_types_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +72,5 @@ def reduce_embedding_dimensions(spark: SparkSession, tables_dir: str) -> DataFra
 
 def reduce_ship_flags_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Variance table of daily shipped quantity per return flag and line status pair."""
-    cells = (derived.ship_flag_cells(Tables(spark, tables_dir).lineitem, "lineitem")
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    n_series = cells.select("series").distinct().count()
-    return _variance(_reduce_named_cells(cells, "lineitem by day", n_series))
+    cells = derived.ship_flag_cells(Tables(spark, tables_dir).lineitem, "lineitem")
+    return _variance(_reduce_named_cells(cells, "lineitem by day"))
