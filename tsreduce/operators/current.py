@@ -30,6 +30,18 @@ def current_points(points: DataFrame) -> DataFrame:
                       F.col("cur.loaded_at").alias("loaded_at"))
 
 
+def current_points_of(points: DataFrame, series: DataFrame, n_series_bound: int) -> DataFrame:
+    """Current points of the listed series only (``series`` has a series_id column).
+
+    The raw rows are filtered with a broadcast semi-join before the
+    current-row aggregation, so series outside the list are never shuffled.
+    """
+    from tsreduce.operators.joins import broadcast_if_small
+
+    ids = broadcast_if_small(series.select("series_id").distinct(), n_series_bound * 64)
+    return current_points(points.join(ids, "series_id", "left_semi"))
+
+
 def split_clean(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split current points into (clean, quarantine).
 

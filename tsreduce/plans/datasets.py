@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tsreduce.functions.columns import DEFAULT_PATTERN, pc_name
 from tsreduce.operators import matrix, pca
-from tsreduce.operators.current import current_points
+from tsreduce.operators.current import current_points_of
 from tsreduce.operators.joins import broadcast_if_small, materialize
 from tsreduce.operators.reduction import Reduction
 from tsreduce.sources.tables import Tables
@@ -57,7 +57,7 @@ class DatasetReduction:
 
     @cached_property
     def current(self) -> DataFrame:
-        return current_points(self.tables.ts_points)
+        return current_points_of(self.tables.ts_points, self.members, self.n_members)
 
     @cached_property
     def cells_all(self) -> DataFrame:

@@ -161,7 +161,7 @@ def read_series(spark: SparkSession, tables_dir: str) -> DataFrame:
               .select(DS, F.col("start_ms").alias("lo"), F.col("end_ms").alias("hi")))
     bounded = members.join(broadcast_if_small(bounds, n_members * 48), DS)
     cells = member_cells(bounded.select(DS, "pos", "series_id"),
-                         current.current_points(t.ts_points), n_members)
+                         current.current_points_of(t.ts_points, bounded, n_members), n_members)
     return (cells.join(broadcast_if_small(bounds, n_members * 48), DS)
             .where(F.col("ts_ms").between(F.col("lo"), F.col("hi")))
             .select(DS, "pos", "series_id", "ts_ms", "value"))
@@ -185,8 +185,10 @@ def grid_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     n_members = t.ts_members.count()
     members = dataset_members(t.ts_members)
-    cur = current.current_points(t.ts_points)
-    raw_counts = t.ts_points.groupBy("series_id").agg(F.count(F.lit(1)).alias("n_raw"))
+    raw = t.ts_points.join(broadcast_if_small(members.select("series_id").distinct(),
+                                              n_members * 64), "series_id", "left_semi")
+    cur = current.current_points(raw)
+    raw_counts = raw.groupBy("series_id").agg(F.count(F.lit(1)).alias("n_raw"))
     cur_counts = cur.groupBy("series_id").agg(F.count(F.lit(1)).alias("n_cur"))
     return checks.grid_completeness(members, member_cells(members, cur, n_members),
                                     raw_counts, cur_counts, n_members)
