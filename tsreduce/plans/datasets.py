@@ -61,7 +61,10 @@ class DatasetReduction:
 
     @cached_property
     def cells_all(self) -> DataFrame:
-        return matrix.member_cells(self.members, self.current, self.n_members)
+        # The current points of all members, read by the eligibility checks and
+        # by every eligible dataset's matrix: aggregated from the raw rows once.
+        return (matrix.member_cells(self.members, self.current, self.n_members)
+                .persist(StorageLevel.MEMORY_AND_DISK))
 
     # -- eligibility ------------------------------------------------------
     @cached_property
@@ -77,9 +80,7 @@ class DatasetReduction:
 
     @cached_property
     def cells(self) -> DataFrame:
-        # Read by the means, the vectors and the projection; kept once.
-        return (matrix.restrict_to(self.cells_all, self.eligible, self.n_datasets)
-                .persist(StorageLevel.MEMORY_AND_DISK))
+        return matrix.restrict_to(self.cells_all, self.eligible, self.n_datasets)
 
     # -- matrix and model -------------------------------------------------
     @cached_property

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsreduce.operators import checks, current, profile, requests
+from tsreduce.functions.columns import bad_value_reason
 from tsreduce.operators.joins import broadcast_if_small
 from tsreduce.operators.matrix import dataset_members, member_cells
 from tsreduce.sources.store import Store, fresh_dir
@@ -28,19 +29,34 @@ class TableNotFoundError(LookupError):
 # -- points ------------------------------------------------------------------
 
 def ingest_points_into(store: Store, raw: DataFrame) -> DataFrame:
-    """Write the current clean points and the quarantine of a raw point table.
+    """Write the current points of a raw point table, clean and quarantined, in one pass.
 
     The raw rows are range-partitioned by (series_id, ts_ms) once; that
     partitioning serves both the current-row aggregation and the series
     layout of the written store, so the job shuffles the points only once.
-    Returns the clean store re-read.
+    Every current row is written once, under ``status=clean`` or
+    ``status=quarantine`` and then by series.  Returns the clean store re-read.
     """
     laid = raw.repartitionByRange("series_id", "ts_ms")
-    cur = current.current_points(laid)
-    clean, quarantine = current.split_clean(cur)
-    clean.write.mode("overwrite").partitionBy("series_id").parquet(store.path("points"))
-    store.write_quarantine(quarantine)
-    return store.points()
+    cur = current.current_points(laid).withColumn("reason", bad_value_reason(F.col("value")))
+    status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    (cur.select("series_id", "ts_ms", "value", "reason", status.alias("status"))
+     .write.mode("overwrite").partitionBy("status", "series_id").parquet(store.path("ingested")))
+    return ingested_points(store)
+
+
+def ingested_points(store: Store) -> DataFrame:
+    """Clean points written by ``ingest_points_into``: series_id, ts_ms, value."""
+    schema = "ts_ms bigint, value double, reason string, series_id string"
+    return (store.spark.read.schema(schema).parquet(store.path("ingested/status=clean"))
+            .select("series_id", "ts_ms", "value"))
+
+
+def ingested_quarantine(store: Store) -> DataFrame:
+    """Quarantined current points: series_id, ts_ms, value, reason ('null' or 'non_finite')."""
+    schema = "ts_ms bigint, value double, reason string, series_id string"
+    return (store.spark.read.schema(schema).parquet(store.path("ingested/status=quarantine"))
+            .select("series_id", "ts_ms", "value", "reason"))
 
 
 def ingest_points(spark: SparkSession, tables_dir: str) -> DataFrame:
