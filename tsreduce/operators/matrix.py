@@ -90,9 +90,13 @@ def restrict_to(cells: DataFrame, names: DataFrame, n_names: int) -> DataFrame:
 def assemble_vectors(cells: DataFrame) -> DataFrame:
     """One row per (dataset_name, ts_ms) with features[pos] = value, in position order.
 
-    The only shuffle is on (dataset_name, ts_ms); each group holds one matrix row.
+    The cells are range-partitioned by (dataset_name, ts_ms): the grouping
+    needs no further shuffle, a dataset with many timestamps spreads over
+    many tasks, and each task holds a contiguous run of few datasets, so the
+    per-task partial products of the covariance stay few.  Each group holds
+    one matrix row.
     """
-    rows = (cells.groupBy(DS, "ts_ms")
+    rows = (cells.repartitionByRange(DS, "ts_ms").groupBy(DS, "ts_ms")
             .agg(F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("pv")))
     return rows.select(DS, "ts_ms", F.transform("pv", lambda x: x["value"]).alias("features"))
 
