@@ -70,16 +70,10 @@ def count_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.count_points(current.clean_points(Tables(spark, tables_dir).ts_points))
 
 
-def _n_series_bound(t: Tables) -> int:
-    # Upper bound on distinct series: every series with a point has a raw row;
-    # refs and metadata list most of them.  Points alone give the exact bound.
-    return t.ts_points.select("series_id").distinct().count()
-
-
 def profile_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start, end, modal period and count of each series' distinct timestamps."""
     t = Tables(spark, tables_dir)
-    return profile.profile_series(t.ts_points, _n_series_bound(t))
+    return profile.profile_series(t.ts_points)
 
 
 def approx_profile_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +97,7 @@ def metadata_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grid metadata values that disagree with the series' points."""
     t = Tables(spark, tables_dir)
     stored = current.read_metadata(t.ts_meta)
-    observed = profile.profile_series(t.ts_points, _n_series_bound(t))
+    observed = profile.profile_series(t.ts_points)
     return profile.metadata_drift(stored, observed)
 
 
@@ -128,7 +122,8 @@ def read_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.read_metadata(Tables(spark, tables_dir).ts_meta)
 
 
-def backfill_into(store: Store, points: DataFrame, n_series_bound: int) -> DataFrame:
+def backfill_into(store: Store, points: DataFrame, n_series_bound: int | None = None
+                  ) -> DataFrame:
     """Write profile values for grid keys a series lacks; return the written keys.
 
     ``store`` must carry the base tables so current metadata includes them.
@@ -161,7 +156,7 @@ def backfill_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fill missing start, end, period and count metadata from the points."""
     t = Tables(spark, tables_dir)
     store = Store(spark, fresh_dir(spark, "backfill_profiles"), base=t)
-    return backfill_into(store, current.current_points(t.ts_points), _n_series_bound(t))
+    return backfill_into(store, t.ts_points)
 
 
 # -- datasets ----------------------------------------------------------------
