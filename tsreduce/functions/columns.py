@@ -25,12 +25,6 @@ def bad_value_reason(c: Column) -> Column:
             .when(~is_finite(c), F.lit("non_finite")))
 
 
-def epoch_ms_of_wallclock(ts: Column) -> Column:
-    """Epoch milliseconds of a zone-free timestamp, independent of the session zone."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MILLISECOND", epoch, ts.cast("timestamp_ntz"))
-
-
 def trim_ws(c: Column) -> Column:
     """Strip leading and trailing white space (spaces, tabs, line breaks)."""
     return F.regexp_replace(c, r"^\s+|\s+$", "")

@@ -40,13 +40,3 @@ def materialize(df: DataFrame) -> DataFrame:
     path = fresh_dir(df.sparkSession, "summary")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write a small table to the checkpoint folder and read it back.
-
-    Used inside iterations, where each pass builds on the previous one: the
-    reliable checkpoint keeps the plan from growing with the passes and
-    survives lost executors.
-    """
-    return df.checkpoint(eager=True)

@@ -4,7 +4,6 @@ The input folder is never written.  Everything a job creates goes to a store
 root with these Parquet datasets:
 
 - ``points/``        component and ingested points, partitioned by series_id
-- ``quarantine/``    current points whose value is null or not finite
 - ``metadata/``      metadata writes (series_id, name, value, dtype, updated_at),
                      partitioned by series_id; the latest write per key is current
 - ``series/``        catalog entries (series_id, func_id, created_at, request_id),
@@ -47,7 +46,6 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 POINT_SCHEMA = T.StructType([T.StructField("series_id", T.StringType()),
                              T.StructField("ts_ms", T.LongType()),
                              T.StructField("value", T.DoubleType())])
-QUARANTINE_SCHEMA = T.StructType(POINT_SCHEMA.fields + [T.StructField("reason", T.StringType())])
 META_SCHEMA = SCHEMAS["ts_meta"]
 SERIES_SCHEMA = T.StructType(SCHEMAS["ts_refs"].fields + [T.StructField("request_id", T.LongType())])
 CATALOG_SCHEMA = T.StructType(SCHEMAS["stored_tables"].fields
@@ -94,10 +92,6 @@ class Store:
         else:
             self._write_partitioned(laid, "points", "series_id")
 
-    def write_quarantine(self, rows: DataFrame) -> None:
-        (rows.select("series_id", "ts_ms", "value", "reason")
-         .write.mode("overwrite").partitionBy("series_id").parquet(self.path("quarantine")))
-
     def write_metadata(self, rows: DataFrame, replace_all: bool = False) -> None:
         """Upsert metadata writes; rows need series_id, name, value, dtype, updated_at."""
         out = rows.select(*[f.name for f in META_SCHEMA.fields])
@@ -134,10 +128,6 @@ class Store:
     def points(self) -> DataFrame:
         return self._read("points", POINT_SCHEMA).select("series_id", "ts_ms", "value")
 
-    def quarantine(self) -> DataFrame:
-        return self._read("quarantine", QUARANTINE_SCHEMA).select(
-            "series_id", "ts_ms", "value", "reason")
-
     def metadata_writes(self) -> DataFrame:
         """Metadata writes of the store, plus the base table's when there is one."""
         own = self._read("metadata", META_SCHEMA).select(*[f.name for f in META_SCHEMA.fields])
