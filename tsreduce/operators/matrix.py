@@ -51,14 +51,15 @@ def eligibility(datasets: DataFrame, members: DataFrame, cells: DataFrame) -> Da
 
     Output: dataset_name, n_series, n_points, status.
     """
-    m = members.groupBy(DS).agg(F.count(F.lit(1)).cast("int").alias("n_series"))
     pos_stats = (cells.groupBy(DS, "pos")
                  .agg(F.count(F.lit(1)).alias("n"),
                       F.sum(F.when(~is_finite(F.col("value")), 1).otherwise(0)).alias("n_bad"),
                       F.min("value").alias("vmin"), F.max("value").alias("vmax")))
+    # One pass over the member rows gives their number and the per-member flags.
     per_member = (members.select(DS, "pos").join(pos_stats, [DS, "pos"], "left")
                   .groupBy(DS)
-                  .agg(F.sum(F.when(F.col("n").isNull(), 1).otherwise(0)).alias("n_unknown"),
+                  .agg(F.count(F.lit(1)).alias("n_series"),
+                       F.sum(F.when(F.col("n").isNull(), 1).otherwise(0)).alias("n_unknown"),
                        F.sum(F.coalesce(F.col("n_bad"), F.lit(0))).alias("n_bad"),
                        F.sum(F.when(F.col("vmin") == F.col("vmax"), 1).otherwise(0)).alias("n_const")))
     ts_stats = (cells.groupBy(DS, "ts_ms")
@@ -66,8 +67,7 @@ def eligibility(datasets: DataFrame, members: DataFrame, cells: DataFrame) -> Da
                      F.max((F.col("pos") == 0).cast("int")).alias("has0"))
                 .groupBy(DS)
                 .agg(F.min("c").alias("min_c"), F.sum("has0").alias("n_t")))
-    j = (datasets.select(DS).join(m, DS, "left").join(per_member, DS, "left")
-         .join(ts_stats, DS, "left"))
+    j = datasets.select(DS).join(per_member, DS, "left").join(ts_stats, DS, "left")
     n_series = F.coalesce(F.col("n_series"), F.lit(0))
     status = (F.when(n_series == 0, "no_members")
               .when(n_series < 3, "too_few_series")
