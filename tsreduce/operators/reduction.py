@@ -69,3 +69,8 @@ class Reduction:
 
     def scores(self, centred: bool) -> DataFrame:
         return pca.scores_long(self.score_arrays(centred))
+
+    def release(self) -> None:
+        """Drop the kept vectors once every result built on them has been written."""
+        if "vectors" in self.__dict__:
+            self.__dict__["vectors"].unpersist()

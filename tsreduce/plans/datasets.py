@@ -110,6 +110,13 @@ class DatasetReduction:
     def scores(self, centred: bool) -> DataFrame:
         return self.core.scores(centred)
 
+    def release(self) -> None:
+        """Drop the kept member cells and vectors once results have been written."""
+        if "cells_all" in self.__dict__:
+            self.__dict__["cells_all"].unpersist()
+        if "core" in self.__dict__:
+            self.core.release()
+
     def series_ids(self, axes: DataFrame) -> DataFrame:
         small = broadcast_if_small(self.members, self.n_members * 160)
         return axes.join(small, [DS, "pos"])
