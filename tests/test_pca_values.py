@@ -93,3 +93,16 @@ def test_timestamps_start_at_t0(spark, unit):
     model = fit_pca(cells_frame(spark, f1_values()), 2)
     ts = sorted({r.ts_ms for r in model.scores(True).collect()})
     assert ts[0] == T0 and ts[-1] == T0 + 4000
+
+
+def test_project_other_rows_with_fitted_mean(spark):
+    from tsreduce.api import project
+    from tsreduce.operators.matrix import assemble_vectors
+    values = f4_values()
+    train, later = values[:, :30], values[:, 30:]
+    model = fit_pca(cells_frame(spark, train), 2)
+    vectors = assemble_vectors(cells_frame(spark, later))
+    got = project(model, vectors, center=True).toPandas().sort_values(["pc_id", "ts_ms"])
+    _, axes, _, _ = _numpy_pca(train.T, 2)
+    want = (later.T - train.T.mean(axis=0)) @ axes
+    assert np.allclose(got.score.to_numpy().reshape(2, -1).T, want, atol=1e-9)
