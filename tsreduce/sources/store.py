@@ -128,6 +128,15 @@ class Store:
     def points(self) -> DataFrame:
         return self._read("points", POINT_SCHEMA).select("series_id", "ts_ms", "value")
 
+    def all_points(self) -> DataFrame:
+        """Raw points of the base table and the store's own series, as point rows.
+
+        Store series have ids of their own, so their rows never compete with
+        base rows under the current-row rule; they carry no load time.
+        """
+        own = self.points().withColumn("loaded_at", F.lit(None).cast("timestamp"))
+        return own if self.base is None else self.base.ts_points.unionByName(own)
+
     def metadata_writes(self) -> DataFrame:
         """Metadata writes of the store, plus the base table's when there is one."""
         own = self._read("metadata", META_SCHEMA).select(*[f.name for f in META_SCHEMA.fields])
