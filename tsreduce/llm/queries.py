@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tsreduce.llm.decontaminate import find_contamination
 from tsreduce.llm.exact_dedup import exact_groups
+from tsreduce.llm.quality import score_quality
 from tsreduce.llm.sharding import assign_shards
 from tsreduce.llm.source_mix import plan_mix
 from tsreduce.llm.token_counts import count_tokens
+from tsreduce.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -33,3 +36,19 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 512 tokens."""
     return count_tokens(_table(spark, tables_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from the labelled ones."""
+    return score_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labelled ones."""
+    return score_toxicity(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that also occur in benchmark items, and how many items they are from."""
+    return find_contamination(_table(spark, tables_dir, "documents"),
+                              _table(spark, tables_dir, "benchmark"))

@@ -34,9 +34,8 @@ def map_texts(docs: DataFrame, text_col: str, keep: list[str], fields: str,
     for each field.  Names in ``keep`` and ``fields`` must differ.
     """
     made = T.StructType.fromDDL(fields)
-    types = {f.name: docs.schema[f.name] for f in made.fields if f.name in docs.columns}
-    if types.keys() & set(keep):
-        raise ValueError(f"columns {sorted(types.keys() & set(keep))} would be written twice")
+    if twice := set(made.names) & set(keep):
+        raise ValueError(f"columns {sorted(twice)} would be written twice")
     schema = T.StructType([docs.schema[c] for c in keep] + made.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
