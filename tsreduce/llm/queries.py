@@ -8,6 +8,7 @@ from tsreduce.llm.decontaminate import find_contamination
 from tsreduce.llm.exact_dedup import exact_groups
 from tsreduce.llm.quality import score_quality
 from tsreduce.llm.sharding import assign_shards
+from tsreduce.llm.shingle_join import near_duplicates
 from tsreduce.llm.source_mix import plan_mix
 from tsreduce.llm.token_counts import count_tokens
 from tsreduce.llm.toxicity import score_toxicity
@@ -52,3 +53,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that also occur in benchmark items, and how many items they are from."""
     return find_contamination(_table(spark, tables_dir, "documents"),
                               _table(spark, tables_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 90% of their three-word shingles, directly or over others."""
+    return near_duplicates(_table(spark, tables_dir, "documents"))

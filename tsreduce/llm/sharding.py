@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tsreduce.llm.running_totals import with_running_total
+from tsreduce.llm.text_batches import sealed
 
 
 class Shard(NamedTuple):
@@ -71,26 +72,37 @@ def shard_of(key: Column, tree: list[Shard]) -> Column:
     return _draw(rack["below"], key)["number"]
 
 
-def assign_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text",
-                  tree: list[Shard] | None = None) -> DataFrame:
-    """One row for each row of ``docs``: its shard and its place there.
+def place_documents(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text",
+                    tree: list[Shard] | None = None) -> DataFrame:
+    """``docs`` with the shard of each row and its place there.
 
-    Returns doc_id, size (UTF-8 bytes of the text plus 1), text_crc32, law
-    ("key": id and shard count decide), shard, slot (0, 1, ... without gaps in
-    each shard) and grown_shard (the shard if there were one more).  A null text
-    counts as empty.  Rows without an id are spread by their text.  Rows with the
-    same id go to the same shard.
+    Adds size (UTF-8 bytes of the text plus 1), text_crc32, law ("key": id and
+    shard count decide), shard, slot (0, 1, ... without gaps in each shard) and
+    grown_shard (the shard if there were one more).  Columns of ``docs`` with one
+    of these names give way.  A null text counts as empty.  Rows without an id
+    are spread by their text.  Rows with the same id go to the same shard.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    key = F.xxhash64(F.col(id_col), F.when(F.col(id_col).isNull(), text))
-    rows = docs.select(
-        F.col(id_col).alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"), key.alias("key"))
-    rows = (rows.withColumn("shard", shard_of(F.col("key"), tree or even_tree(shards)))
+    inner, _ = sealed(docs)
+    id_in, text_in = (inner.columns[docs.columns.index(c)] for c in (id_col, text_col))
+    text = F.coalesce(F.col(text_in), F.lit(""))
+    rows = (inner.withColumn("size", (F.octet_length(text) + 1).cast("long"))
+            .withColumn("text_crc32", F.crc32(text.cast("binary")))
+            .withColumn("law", F.lit("key"))
+            .withColumn("key", F.xxhash64(F.col(id_in), F.when(F.col(id_in).isNull(), text)))
+            .withColumn("shard", shard_of(F.col("key"), tree or even_tree(shards)))
             .withColumn("grown_shard", F.lit(None).cast("int") if tree
                         else shard_of(F.col("key"), even_tree(shards + 1)))
             .withColumn("slot_key", F.xxhash64(F.lit("slot"), "key"))
             .withColumn("one", F.lit(1).cast("long")))
-    placed = with_running_total(rows, ["shard"], "slot_key", ["doc_id", "text_crc32", "size"], "one")
-    return placed.select("doc_id", "size", "text_crc32", "law", "shard",
-                         F.col("before").alias("slot"), "grown_shard")
+    placed = (with_running_total(rows, ["shard"], "slot_key", [id_in, "text_crc32", "size"], "one")
+              .withColumnRenamed("before", "slot"))
+    added = ["size", "text_crc32", "law", "shard", "slot", "grown_shard"]
+    return placed.select(*[F.col(i).alias(name) for i, name in zip(inner.columns, docs.columns)
+                           if name not in added], *added)
+
+
+def assign_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text",
+                  tree: list[Shard] | None = None) -> DataFrame:
+    """What ``place_documents`` adds to ``docs``, with doc_id and without the other columns."""
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    return place_documents(rows, shards, tree=tree).drop("text")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tsreduce.llm.running_totals import with_running_total
+from tsreduce.llm.text_batches import sealed
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
@@ -57,7 +58,7 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     half of it lies within the budget, so a source misses its target by half a
     document at most.  A null text has size 0.  A row without an id is ordered
     by its text.  Rows repeated in ``docs`` count as documents of their own.
-    The names of the columns added must be free; see ``mix_sources``.
+    The names of the columns added must be free.
     """
     key = F.xxhash64(F.lit(seed), F.col(id_col),
                      F.when(F.col(id_col).isNull(), F.col(text_col)))
@@ -78,3 +79,12 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 F.col("before") + F.col("size") / 2 < rest, 1).otherwise(0)).cast("int"))
             .withColumn("taken", F.col("size") * F.col("copies"))
             .drop("mix_key", "rounds", "before", "group_total", *group))
+
+
+def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  source_col: str = "source", **how) -> DataFrame:
+    """The mix that ``plan_mix`` plans: rows of ``docs``, some left out and some repeated."""
+    inner, own = sealed(docs)
+    names = [inner.columns[docs.columns.index(c)] for c in (id_col, text_col, source_col)]
+    planned = plan_mix(inner, *names, **how).where("copies > 0")
+    return own(planned.withColumn("round", F.explode(F.sequence(F.lit(1), "copies"))))
