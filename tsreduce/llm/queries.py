@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tsreduce.llm.decontaminate import find_contamination
 from tsreduce.llm.exact_dedup import exact_groups
+from tsreduce.llm.language_model import score_texts
+from tsreduce.llm.line_dedup import drop_repeated_lines
 from tsreduce.llm.quality import score_quality
 from tsreduce.llm.sharding import assign_shards
 from tsreduce.llm.shingle_join import near_duplicates
@@ -58,3 +60,13 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 90% of their three-word shingles, directly or over others."""
     return near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a recurrent model and under word frequencies."""
+    return score_texts(_table(spark, tables_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier line of any document."""
+    return drop_repeated_lines(_table(spark, tables_dir, "documents"))

@@ -26,7 +26,7 @@ def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[int, int
 
 
 def map_texts(docs: DataFrame, text_col: str, keep: list[str], fields: str,
-              work: Callable[[], Callable[[pa.Array], dict]]) -> DataFrame:
+              work: Callable[[], Callable[[pa.Array], dict]], piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Columns ``keep`` of ``docs`` and, for each row, the ``fields`` that ``work`` makes of its text.
 
     ``work`` is called once in each task and returns a function of an Arrow
@@ -42,7 +42,7 @@ def map_texts(docs: DataFrame, text_col: str, keep: list[str], fields: str,
         apply = work()
         for batch in batches:
             texts = pc.fill_null(batch.column(0), "")
-            for start, stop in pieces(texts):
+            for start, stop in pieces(texts, piece_bytes):
                 out = apply(texts.slice(start, stop - start))
                 arrays = [c.slice(start, stop - start) for c in batch.columns[1:]]
                 arrays += [pa.array(out[f.name]) for f in made.fields]
