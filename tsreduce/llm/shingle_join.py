@@ -11,9 +11,10 @@ also joined on common shingles.
 
 A 1024-bit parity sketch of each set rules out most pairs without losing any:
 sketches never differ in more bits than the sets differ in shingles.  What is
-left is compared in full.  In a first pass, each list of documents that share
-a shingle proposes a spanning forest, not all pairs; a second pass proposes
-every remaining pair between different components, so no link is missed.
+left is compared in full.  A first pass over a few shingles of each document
+proposes a spanning forest, not all pairs.  A second pass takes all shingles
+that documents of different components share, and proposes every remaining
+pair between such documents, so no link is missed.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tsreduce.llm.components import components
@@ -36,6 +37,8 @@ SKETCH_BITS = 1024
 #: Shingles a prefix may be extended by, and how many documents make a shingle common.
 MOST_EXTRA = 16
 COMMON = 50
+#: Shingles of each prefix that the first pass looks at.
+FIRST_SHINGLES = 4
 #: Lists up to this length propose all their pairs at once.
 SHORT_LIST = 8
 
@@ -62,20 +65,27 @@ def _sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 
 
 def _describe(texts: pa.Array, size: int, percent: int) -> dict:
-    """Size, identity, prefix and parity sketch of each text's shingle set."""
+    """Size, identity, prefix and parity sketches (one grows with the set) of each text's shingle set."""
     sets = _sets(texts, size)
     n = np.array([len(s) for s in sets], dtype=np.int64)
-    owner = np.repeat(np.arange(len(sets)), n)
     codes = np.concatenate([*sets, np.empty(0, np.uint64)])
-    cells = owner * SKETCH_BITS + (codes & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
-    odd = np.bincount(cells, minlength=len(sets) * SKETCH_BITS) & 1
-    sketch = np.packbits(odd.astype(np.uint8).reshape(len(sets), SKETCH_BITS), axis=1)
+    wide = []
+    for one in sets:
+        bits = max(SKETCH_BITS, 1 << len(one).bit_length())
+        odd = np.bincount((one & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+        wide.append(np.packbits(odd.astype(np.uint8)))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(codes), dtype=np.uint64)])
     ends = np.cumsum(n)
     node = mix(sums[ends] - sums[ends - n] + mix(n.astype(np.uint64)))
     heads = [s[:shortest_prefix(len(s), percent) + MOST_EXTRA].view(np.int64) for s in sets]
     return {"n_shingles": n, "node": node.view(np.int64), "prefix": heads,
-            "sketch": [row.tobytes() for row in sketch]}
+            "sketch": [_folded(w, SKETCH_BITS // 8).tobytes() for w in wide],
+            "wide": [w.tobytes() for w in wide]}
+
+
+def _folded(sketch: np.ndarray, size: int) -> np.ndarray:
+    """A parity sketch narrowed to ``size`` bytes."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, size), axis=0)
 
 
 def _may_link(n: np.ndarray, sketch: np.ndarray, i, j, percent: int) -> np.ndarray:
@@ -157,6 +167,26 @@ def _candidates(postings: DataFrame, forest: bool, percent: int) -> DataFrame:
             .mapInArrow(run, "a long, b long").distinct())
 
 
+def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` that their wide sketches don't rule out; these tell long sets apart too."""
+    side = lambda c: nodes.select(F.col("node").alias(c), F.col("wide").alias(f"{c}_wide"),
+                                  F.col("n_shingles").alias(f"{c}_n"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = batch.column("a_n").to_numpy() + batch.column("b_n").to_numpy()
+            apart = np.zeros(len(batch), dtype=np.int64)
+            for i, (x, y) in enumerate(zip(batch.column("a_wide"), batch.column("b_wide"))):
+                x, y = (np.frombuffer(v.as_buffer(), np.uint8) for v in (x, y))
+                size = min(len(x), len(y))
+                apart[i] = np.bitwise_count(_folded(x, size) ^ _folded(y, size)).sum(dtype=np.int64)
+            keep = apart * (100 + percent) <= (100 - percent) * total
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .select("a", "b", "a_wide", "b_wide", "a_n", "b_n").mapInArrow(run, "a long, b long"))
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The ``pairs`` whose shingle sets are similar, from the full sets."""
     pairs = materialize(pairs)
@@ -193,10 +223,9 @@ def _postings(nodes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
 
     Shingles that only one node has in its prefix can't match and are left out.
     """
-    every = nodes.select("node", "n_shingles", F.posexplode("prefix").alias("at", "token"))
-    shared = materialize(every.groupBy("token").agg(F.count("*").alias("lists")).where("lists > 1"))
-    found = materialize(every.join(shared, "token")
-                  .withColumn("common", F.col("lists") > COMMON))
+    found = materialize(nodes.select("node", "n_shingles", F.posexplode("prefix").alias("at", "token"))
+                        .withColumn("nodes", F.count("*").over(Window.partitionBy("token")))
+                        .where("nodes > 1").withColumn("common", F.col("nodes") > COMMON).drop("nodes"))
     least = shortest_prefix_column(percent)
     # The k-th common shingle (from 0) matters while it lies in a prefix extended by k.
     choice = (found.where("common").groupBy("node", "n_shingles").agg(F.sort_array(F.collect_list("at")).alias("at"))
@@ -214,7 +243,7 @@ def _postings(nodes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
             .where((~F.col("common") & (F.col("at") < least + F.col("extra")))
                    | (F.col("common") & F.col("dense") & (F.col("at") < least))))
     matches = choice.select("node", F.when(F.col("dense"), 1).otherwise(F.col("extra") + 1).alias("matches"))
-    return used.select("token", "node"), matches
+    return used.select("token", "node", "at"), matches
 
 
 def shortest_prefix_column(percent: int) -> Column:
@@ -228,23 +257,43 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int, id_col: str, tex
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"),
                         row_key(id_col, text_col).alias("row_key"))
     texts = texts.withColumn("text_key", F.xxhash64("text"))
-    fields = "n_shingles long, node long, prefix array<long>, sketch binary"
+    fields = "n_shingles long, node long, prefix array<long>, sketch binary, wide binary"
     sets = materialize(map_texts(texts, "text", ["doc_id", "row_key", "text_key"], fields,
                                  lambda: lambda t: _describe(t, shingle_words, percent)))
     nodes = materialize(sets.where("n_shingles > 0").groupBy("node").agg(
         F.first("n_shingles").alias("n_shingles"), F.min("text_key").alias("text_key"),
-        F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch")))
+        F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch"),
+        F.first("wide").alias("wide")))
     used, matches = _postings(nodes, percent)
     nodes = nodes.join(matches, "node", "left").withColumn("matches", F.coalesce("matches", F.lit(1)))
-    listed = materialize(used.join(nodes.select("node", "n_shingles", "sketch"), "node"))
-
-    links = materialize(_verified(_candidates(listed.withColumn("root", F.col("node")), True, percent),
-                                  nodes, texts, shingle_words, percent))
+    used = materialize(used)
+    described = nodes.select("node", "n_shingles", "sketch")
+
+    first = used.where(F.col("at") < FIRST_SHINGLES).join(described, "node").withColumn("root", F.col("node"))
+    # One proposal for each node is enough here: it joins the node to the smallest one it may link to.
+    forest = (_plausible(_candidates(first, True, percent), nodes, percent)
+              .groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
+    links = materialize(_verified(forest, nodes, texts, shingle_words, percent))
     roots = materialize(components(links))
-    apart = listed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    more = materialize(_verified(_candidates(apart, False, percent), nodes, texts, shingle_words, percent))
-    if not more.isEmpty():
-        roots = materialize(components(links.unionByName(more)))
+    rooted = materialize(used.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    mixed = (rooted.groupBy("token").agg(F.min("root").alias("least"), F.max("root").alias("most"))
+             .where("least <> most").select("token"))
+    apart = rooted.join(materialize(mixed), "token").join(described, "node")
+    rest = materialize(_plausible(_candidates(apart, False, percent), nodes, percent))
+    # One link joins two components, so one pair of each two is tried before all that are left.
+    for one_each in (True, False):
+        root_of = lambda c: roots.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root"))
+        open_ = (rest.join(root_of("a"), "a", "left").join(root_of("b"), "b", "left")
+                 .withColumn("x", F.coalesce("a_root", "a")).withColumn("y", F.coalesce("b_root", "b"))
+                 .where("x <> y"))
+        if one_each:
+            open_ = (open_.groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
+                     .agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*"))
+        open_ = materialize(open_.select("a", "b"))
+        if open_.isEmpty():
+            break
+        links = materialize(links.unionByName(_verified(open_, nodes, texts, shingle_words, percent)))
+        roots = materialize(components(links))
     return (sets.select("doc_id", "row_key", "n_shingles", "node").join(roots, "node", "left")
             .select("doc_id", "row_key", "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")).alias("root")))
