@@ -12,7 +12,7 @@ from tsreduce.sources.tables import SCHEMAS
 T0 = 14879030000
 LOADED = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
-# The four aligned series of five points from the reference's unit tests.
+# Four aligned series of five points.
 F1_RAW = np.array([[1, 2, 3, 4, 4], [4, 5, 6, 7, 7], [7, 8, 9, 10, 10], [4, 3, 2, 1, 1]], float)
 
 
