@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tsreduce.llm.text_batches import sealed
@@ -19,27 +19,55 @@ from tsreduce.operators.joins import broadcast_if_small, materialize
 PERCENT = 80
 #: Word frequencies are summed in this many hashed cells, which bounds what is sent to tasks.
 CELLS = 1 << 16
+SPACE = r"[\x20\x09-\x0D]+"
 
 
-def _lines(docs: DataFrame, text: str) -> DataFrame:
-    """(key, id, at, words) for each line with words; words are distinct 64-bit hashes."""
-    words = F.filter(F.split("line", r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    return (docs.select("key", "id", F.posexplode(F.split(text, "\n")).alias("at", "line"))
-            .select("key", "id", "at", F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))).alias("words"))
-            .where(F.size("words") > 0))
+def _lines(docs: DataFrame) -> DataFrame:
+    """(key, id, at, line) for each line of ``docs``."""
+    return docs.select("key", "id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
 
 
-def _by_rarity(lines: DataFrame) -> Column:
-    """``words`` as numbers that sort from rare to frequent; the order covers all ``lines``."""
-    cell = lambda w: F.pmod(w, F.lit(CELLS)).cast("int")
-    found = (lines.select(F.explode("words").alias("w")).groupBy(cell(F.col("w")).alias("cell"))
+def _word_hashes(text: str) -> Column:
+    """A 64-bit hash of each word of a column, repeats included."""
+    return F.transform(F.array_remove(F.split(text, SPACE), ""), lambda w: F.xxhash64(w))
+
+
+def _cell(word: Column) -> Column:
+    return F.pmod(word, F.lit(CELLS)).cast("int")
+
+
+def _rarity(docs: DataFrame) -> Column:
+    """For each hashed cell of words, a level that grows with their frequency in all ``docs``."""
+    found = (docs.select(F.explode(F.split("text", SPACE)).alias("w")).groupBy(_cell(F.xxhash64("w")).alias("cell"))
              .agg(F.floor(F.log2(F.count("*")) * 2).cast("long").alias("level")).collect())
     levels = [0] * CELLS
     for r in found:
         levels[r.cell] = r.level
-    table = F.from_json(F.lit(json.dumps(levels)), "array<long>")
-    return F.array_sort(F.transform("words", lambda w: F.shiftleft(F.get(table, cell(w)), 56)
-                                    .bitwiseOR(F.shiftrightunsigned(w, 8))))
+    return F.from_json(F.lit(json.dumps(levels)), "array<long>")
+
+
+def _ordered_words(levels: Column) -> Column:
+    """The distinct words of ``line`` as numbers that sort from rare to frequent."""
+    return F.sort_array(F.array_distinct(F.transform(
+        _word_hashes("line"),
+        lambda w: F.shiftleft(F.get(levels, _cell(w)), 56).bitwiseOR(F.shiftrightunsigned(w, 8)))))
+
+
+def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (x, y) of ``sets`` that share a word of their prefixes and may be similar.
+
+    All shared words of a pair beyond the last one found in both prefixes stand
+    behind it on both sides, which bounds how many there can be.
+    """
+    postings = sets.select("line_set", "n", F.posexplode("prefix").alias("i", "word"))
+    a, b = postings.alias("a"), postings.alias("b")
+    most = (F.col("shared") + F.least(F.col("a_n") - F.col("a_i"), F.col("b_n") - F.col("b_i")) - 1)
+    return (a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.line_set") < F.col("b.line_set"))
+                   & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")))
+            .groupBy(F.col("a.line_set").alias("x"), F.col("b.line_set").alias("y"))
+            .agg(F.count("*").alias("shared"), F.max("a.n").alias("a_n"), F.max("b.n").alias("b_n"),
+                 F.max("a.i").alias("a_i"), F.max("b.i").alias("b_i"))
+            .where(most * (100 + percent) >= percent * (F.col("a_n") + F.col("b_n"))).select("x", "y"))
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id",
@@ -54,40 +82,37 @@ def drop_repeated_lines(docs: DataFrame, percent: int = PERCENT, id_col: str = "
     inner, _ = sealed(docs.select(id_col, text_col))
     rows = inner.select(F.col("c0").alias("id"), F.col("c1").alias("text"),
                         F.xxhash64("c0", F.coalesce("c1", F.lit(""))).alias("key"))
-    lines = _lines(rows, "text")
-    ordered = lines.withColumn("words", _by_rarity(lines)).withColumn("line_set", F.xxhash64("words"))
+    words = _ordered_words(_rarity(rows))
     n = F.size("words")
+    prefix = F.slice("words", 1, (n - F.ceil(n * percent / 100) + 1).cast("int"))
     place = F.struct("id", "key", "at")
-    places = materialize(ordered.select("line_set", "id", "key", "at"))
-    first = materialize(places.groupBy("line_set").agg(F.min(place).alias("first")))
+    # Written before anything filters on it, so that the words of a line are made once.
+    lines = materialize(_lines(rows).select("id", "key", "at", words.alias("words"))
+                        .select("id", "key", "at", F.xxhash64("words").alias("line_set"), n.alias("n"),
+                                prefix.alias("prefix"))).where("n > 0")
+    sets = lines.groupBy("line_set").agg(F.min(place).alias("first"), F.first("n").alias("n"),
+                                         F.first("prefix").alias("prefix"))
+    pairs = materialize(_candidates(sets, percent))
+    first = materialize(lines.groupBy("line_set").agg(F.min(place).alias("first")))
 
-    prefix = F.slice("words", 1, (n - F.ceil(n * percent / 100) + 1).cast("int"))
-    postings = (ordered.select("line_set", n.alias("n"), F.posexplode(prefix).alias("i", "word")).distinct()
-                .withColumn("lines", F.count("*").over(Window.partitionBy("word"))).where("lines > 1").drop("lines"))
-    postings = materialize(postings)
-    a, b = postings.alias("a"), postings.alias("b")
-    total = F.col("a.n") + F.col("b.n")
-    most = F.least(F.col("a.n") - F.col("a.i"), F.col("b.n") - F.col("b.i"))  # words they can still share
-    pairs = materialize(
-        a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.line_set") < F.col("b.line_set"))
-               & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
-               & (most * (100 + percent) >= percent * total))
-        .select(F.col("a.line_set").alias("x"), F.col("b.line_set").alias("y")).distinct())
-    ends = materialize(pairs.select(F.col("x").alias("line_set")).union(pairs.select("y")).distinct())
-    sets = materialize(ordered.join(broadcast_if_small(ends, ends.count() * 16), "line_set", "left_semi")
-                       .select("line_set", "words").dropDuplicates(["line_set"]))
-    side = lambda c: sets.select(F.col("line_set").alias(c), F.col("words").alias(f"{c}_words"))
+    ends = pairs.select(F.col("x").alias("line_set")).union(pairs.select("y")).distinct()
+    wanted = materialize(first.join(ends, "line_set").select("line_set", "first.key", "first.at"))
+    full = materialize(_lines(rows).join(broadcast_if_small(wanted, wanted.count() * 32), ["key", "at"])
+                       .select("line_set", "line").dropDuplicates(["line_set"])
+                       .select("line_set", F.array_distinct(_word_hashes("line")).alias("words")))
+    side = lambda c: full.select(F.col("line_set").alias(c), F.col("words").alias(f"{c}_words"))
     both = F.size(F.array_intersect("x_words", "y_words"))
     links = materialize(pairs.join(side("x"), "x").join(side("y"), "y")
                         .where(100 * both >= percent * (F.size("x_words") + F.size("y_words") - both)).select("x", "y"))
     ways = links.union(links.select("y", "x")).toDF("line_set", "other")
     earlier = (ways.join(first.withColumnRenamed("line_set", "other"), "other").select("line_set", "first")
                .union(first).groupBy("line_set").agg(F.min("first").alias("first")))
-    gone = materialize(places.join(materialize(earlier), "line_set").where(F.col("first") < place)
-                       .groupBy("key").agg(F.collect_set("at").alias("gone")))
+    gone = materialize(lines.select("line_set", "id", "key", "at").join(earlier, "line_set")
+                       .where(F.col("first") < place).groupBy("key").agg(F.collect_set("at").alias("gone")))
+    size = gone.agg(F.sum(F.size("gone") * 4 + 48)).first()[0] or 0
     none = F.array().cast("array<int>")
     parts = F.split("text", "\n")
-    return (rows.join(gone, "key", "left").withColumn("gone", F.coalesce("gone", none))
+    return (rows.join(broadcast_if_small(gone, size), "key", "left").withColumn("gone", F.coalesce("gone", none))
             .select(F.col("id").alias("doc_id"),
                     F.concat_ws("\n", F.filter(parts, lambda line, i: ~F.array_contains("gone", i))).alias("joined"),
                     "text", F.coalesce(F.size(parts), F.lit(0)).alias("n_lines"), F.size("gone").alias("n_removed"))
