@@ -54,20 +54,34 @@ def _ordered_words(levels: Column) -> Column:
 
 
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (x, y) of ``sets`` that share a word of their prefixes and may be similar.
+    """Rows (x, y, gap): set x comes before y, shares a word of its prefix and may be similar.
 
-    All shared words of a pair beyond the last one found in both prefixes stand
-    behind it on both sides, which bounds how many there can be.
+    The first word that two sets share stands before all others they share, so a
+    pair may be similar only if enough words follow some shared one on both sides.
+    A small gap between places and sizes makes a likely match.  Pairs can repeat.
     """
-    postings = sets.select("line_set", "n", F.posexplode("prefix").alias("i", "word"))
+    postings = sets.select("first", "n", F.posexplode("prefix").alias("i", "word"))
     a, b = postings.alias("a"), postings.alias("b")
-    most = (F.col("shared") + F.least(F.col("a_n") - F.col("a_i"), F.col("b_n") - F.col("b_i")) - 1)
-    return (a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.line_set") < F.col("b.line_set"))
-                   & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")))
-            .groupBy(F.col("a.line_set").alias("x"), F.col("b.line_set").alias("y"))
-            .agg(F.count("*").alias("shared"), F.max("a.n").alias("a_n"), F.max("b.n").alias("b_n"),
-                 F.max("a.i").alias("a_i"), F.max("b.i").alias("b_i"))
-            .where(most * (100 + percent) >= percent * (F.col("a_n") + F.col("b_n"))).select("x", "y"))
+    most = F.least(F.col("a.n") - F.col("a.i"), F.col("b.n") - F.col("b.i"))
+    name = lambda side: F.struct(f"{side}.first.key", f"{side}.first.at")
+    return (a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.first") < F.col("b.first"))
+                   & (most * (100 + percent) >= percent * (F.col("a.n") + F.col("b.n"))))
+            .select(name("a").alias("x"), name("b").alias("y"),
+                    (F.abs(F.col("a.n") - F.col("b.n")) + F.abs(F.col("a.i") - F.col("b.i"))).alias("gap")))
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The y of those ``pairs`` (x, y) whose lines share enough of their words."""
+    pairs = materialize(pairs)
+    ends = materialize(pairs.select(F.col("x").alias("line_set")).union(pairs.select("y")).distinct()
+                       .select("line_set.*"))
+    full = (_lines(docs).join(broadcast_if_small(ends, ends.count() * 32), ["key", "at"])
+            .select(F.struct("key", "at").alias("line_set"), "line").dropDuplicates(["line_set"]))
+    side = lambda c: full.select(F.col("line_set").alias(c), F.col("line").alias(f"{c}_line"))
+    x, y = _word_hashes("x_line"), _word_hashes("y_line")
+    enough = 100 * F.size(F.array_intersect(x, y)) >= percent * F.size(F.array_union(x, y))
+    return (pairs.join(side("x"), "x").join(side("y"), "y")
+            .groupBy("y").agg(F.max(enough).alias("similar")).where("similar").select("y"))
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id",
@@ -93,22 +107,13 @@ def drop_repeated_lines(docs: DataFrame, percent: int = PERCENT, id_col: str = "
     sets = lines.groupBy("line_set").agg(F.min(place).alias("first"), F.first("n").alias("n"),
                                          F.first("prefix").alias("prefix"))
     pairs = materialize(_candidates(sets, percent))
-    first = materialize(lines.groupBy("line_set").agg(F.min(place).alias("first")))
-
-    ends = pairs.select(F.col("x").alias("line_set")).union(pairs.select("y")).distinct()
-    wanted = materialize(first.join(ends, "line_set").select("line_set", "first.key", "first.at"))
-    full = materialize(_lines(rows).join(broadcast_if_small(wanted, wanted.count() * 32), ["key", "at"])
-                       .select("line_set", "line").dropDuplicates(["line_set"])
-                       .select("line_set", F.array_distinct(_word_hashes("line")).alias("words")))
-    side = lambda c: full.select(F.col("line_set").alias(c), F.col("words").alias(f"{c}_words"))
-    both = F.size(F.array_intersect("x_words", "y_words"))
-    links = materialize(pairs.join(side("x"), "x").join(side("y"), "y")
-                        .where(100 * both >= percent * (F.size("x_words") + F.size("y_words") - both)).select("x", "y"))
-    ways = links.union(links.select("y", "x")).toDF("line_set", "other")
-    earlier = (ways.join(first.withColumnRenamed("line_set", "other"), "other").select("line_set", "first")
-               .union(first).groupBy("line_set").agg(F.min("first").alias("first")))
-    gone = materialize(lines.select("line_set", "id", "key", "at").join(earlier, "line_set")
-                       .where(F.col("first") < place).groupBy("key").agg(F.collect_set("at").alias("gone")))
+    # One similar line is enough, so the likeliest is compared before all others.
+    likely = materialize(_similar(pairs.groupBy("y").agg(F.min_by("x", "gap").alias("x")), rows, percent))
+    others = pairs.join(likely, "y", "left_anti").select("x", "y").distinct()
+    similar = likely.union(_similar(others, rows, percent)).select("y.key", "y.at")
+    again = (lines.join(lines.groupBy("line_set").agg(F.min(place).alias("first")), "line_set")
+             .where(F.col("first") < place).select("key", "at"))
+    gone = materialize(similar.union(again).groupBy("key").agg(F.collect_set("at").alias("gone")))
     size = gone.agg(F.sum(F.size("gone") * 4 + 48)).first()[0] or 0
     none = F.array().cast("array<int>")
     parts = F.split("text", "\n")
