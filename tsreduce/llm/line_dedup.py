@@ -53,19 +53,33 @@ def _ordered_words(levels: Column) -> Column:
         lambda w: F.shiftleft(F.get(levels, _cell(w)), 56).bitwiseOR(F.shiftrightunsigned(w, 8)))))
 
 
+def _parities() -> Column:
+    """128 bits that say of how many of ``words`` each stands for, odd or even.
+
+    The bits of two sets never differ in more places than the sets differ in words.
+    """
+    bit = lambda w, odd: F.call_function("shiftleft", odd, F.shiftrightunsigned(w, 1).bitwiseAND(F.lit(63)).cast("int"))
+    half = lambda choose: F.aggregate("words", F.lit(0).cast("long"),
+                                      lambda bits, w: bits.bitwiseXOR(bit(w, choose(w.bitwiseAND(F.lit(1))))))
+    return F.struct(half(lambda odd: odd).alias("odd"), half(lambda odd: 1 - odd).alias("even"))
+
+
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Rows (x, y, gap): set x comes before y, shares a word of its prefix and may be similar.
 
     The first word that two sets share stands before all others they share, so a
     pair may be similar only if enough words follow some shared one on both sides.
-    A small gap between places and sizes makes a likely match.  Pairs can repeat.
+    Parity bits rule out most pairs whose other words differ.  A small gap between places and sizes makes a likely match.  Pairs can repeat.
     """
-    postings = sets.select("first", "n", F.posexplode("prefix").alias("i", "word"))
+    postings = sets.select("first", "n", "bits", F.posexplode("prefix").alias("i", "word"))
     a, b = postings.alias("a"), postings.alias("b")
     most = F.least(F.col("a.n") - F.col("a.i"), F.col("b.n") - F.col("b.i"))
+    total = F.col("a.n") + F.col("b.n")
+    apart = sum(F.bit_count(F.col(f"a.bits.{half}").bitwiseXOR(F.col(f"b.bits.{half}"))) for half in ("odd", "even"))
     name = lambda side: F.struct(f"{side}.first.key", f"{side}.first.at")
     return (a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.first") < F.col("b.first"))
-                   & (most * (100 + percent) >= percent * (F.col("a.n") + F.col("b.n"))))
+                   & (most * (100 + percent) >= percent * total)
+                   & (apart * (100 + percent) <= (100 - percent) * total))
             .select(name("a").alias("x"), name("b").alias("y"),
                     (F.abs(F.col("a.n") - F.col("b.n")) + F.abs(F.col("a.i") - F.col("b.i"))).alias("gap")))
 
@@ -103,9 +117,9 @@ def drop_repeated_lines(docs: DataFrame, percent: int = PERCENT, id_col: str = "
     # Written before anything filters on it, so that the words of a line are made once.
     lines = materialize(_lines(rows).select("id", "key", "at", words.alias("words"))
                         .select("id", "key", "at", F.xxhash64("words").alias("line_set"), n.alias("n"),
-                                prefix.alias("prefix"))).where("n > 0")
+                                prefix.alias("prefix"), _parities().alias("bits"))).where("n > 0")
     sets = lines.groupBy("line_set").agg(F.min(place).alias("first"), F.first("n").alias("n"),
-                                         F.first("prefix").alias("prefix"))
+                                         F.first("prefix").alias("prefix"), F.first("bits").alias("bits"))
     pairs = materialize(_candidates(sets, percent))
     # One similar line is enough, so the likeliest is compared before all others.
     likely = materialize(_similar(pairs.groupBy("y").agg(F.min_by("x", "gap").alias("x")), rows, percent))
