@@ -32,7 +32,9 @@ def trim_ws(c: Column) -> Column:
 
 def parse_int_text(c: Column) -> Column:
     """Read trimmed text as a decimal number truncated toward zero; null if it does not parse."""
-    return trim_ws(c).try_cast("decimal(38,9)").try_cast("bigint")
+    # A cast to decimal rounds, so decimals beyond its 18 are cut off before.
+    cut = F.regexp_replace(trim_ws(c), r"(\.\d{18})\d+", "$1")
+    return cut.try_cast("decimal(38,18)").try_cast("bigint")
 
 
 def pc_name(pattern: Column, pc_id: Column) -> Column:

@@ -60,19 +60,21 @@ def clean_points(points: DataFrame) -> DataFrame:
     return split_clean(current_points(points))[0]
 
 
+def latest_writes(meta: DataFrame) -> DataFrame:
+    """The latest write of each (series_id, name) as it was sent, ties to the greatest value."""
+    return (meta.groupBy("series_id", "name").agg(F.max(F.struct("updated_at", "value", "dtype")).alias("cur"))
+            .select("series_id", "name", "cur.value", "cur.dtype", "cur.updated_at"))
+
+
 def current_metadata(meta: DataFrame) -> DataFrame:
     """One row per (series_id, name): the latest write, ties to the greatest value.
 
     value is trimmed; num_value is the integer reading of the four grid keys.
     Output: series_id, name, value, dtype, num_value.
     """
-    cur = (meta
-           .groupBy("series_id", "name")
-           .agg(F.max(F.struct("updated_at", "value", "dtype")).alias("cur")))
-    value = trim_ws(F.col("cur.value"))
-    num = F.when(F.col("name").isin(*GRID_KEYS), parse_int_text(F.col("cur.value")))
-    return cur.select("series_id", "name", value.alias("value"),
-                      F.col("cur.dtype").alias("dtype"), num.cast("bigint").alias("num_value"))
+    num = F.when(F.col("name").isin(*GRID_KEYS), parse_int_text(F.col("value")))
+    return latest_writes(meta).select("series_id", "name", trim_ws(F.col("value")).alias("value"),
+                                      "dtype", num.cast("bigint").alias("num_value"))
 
 
 def grid_metadata(current_meta: DataFrame) -> DataFrame:

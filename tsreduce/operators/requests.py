@@ -58,6 +58,10 @@ def _is_integer(key: str) -> Column:
     return F.coalesce(_vtype(key).rlike(_INTEGRAL) & raw.rlike(r"^-?[0-9]+$"), F.lit(False))
 
 
+#: Output names of one request that are made from one row.
+NAME_BLOCK = 1 << 16
+
+
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Typed view of each request's parameters.
 
@@ -93,14 +97,21 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         pattern.alias("pattern"))
 
 
+def has_names(parsed: DataFrame) -> DataFrame:
+    """Requests with a usable pattern and a k of at least 1 that pc_id, an int, can count to."""
+    return parsed.where(F.col("k_is_int") & F.col("k").between(1, 2**31 - 1) & F.col("pattern_ok"))
+
+
 def name_components(parsed: DataFrame) -> DataFrame:
-    """Output names of each request with an integer k >= 1 and a usable pattern.
+    """Output names of each request that ``has_names``: request_id, pc_id, func_id.
 
-    Output: request_id, pc_id, func_id.
+    Numbers are made in blocks, so no row holds all numbers of a large request.
     """
-    ok = parsed.where(F.col("k_is_int") & (F.col("k") >= 1) & F.col("pattern_ok"))
-    return (ok.select("request_id", "pattern",
-                      F.explode(F.sequence(F.lit(1), F.col("k").cast("int"))).alias("pc_id"))
+    block = F.col("block")
+    return (has_names(parsed)
+            .select("request_id", "pattern", "k", F.explode(F.expr(f"sequence(1L, k, {NAME_BLOCK}L)")).alias("block"))
+            .select("request_id", "pattern",
+                    F.explode(F.sequence(block, F.least("k", block + (NAME_BLOCK - 1)))).alias("pc_id"))
             .select("request_id", F.col("pc_id").cast("int").alias("pc_id"),
                     pc_name(F.col("pattern"), F.col("pc_id")).alias("func_id")))
 

@@ -16,7 +16,7 @@ from tsreduce.operators import checks, current, profile, requests
 from tsreduce.functions.columns import bad_value_reason
 from tsreduce.operators.joins import broadcast_if_small
 from tsreduce.operators.matrix import dataset_members, member_cells
-from tsreduce.sources.store import Store, fresh_dir
+from tsreduce.sources.store import META_SCHEMA, Store, fresh_dir
 from tsreduce.sources.tables import Tables
 
 DS = "dataset_name"
@@ -35,27 +35,29 @@ def ingest_points_into(store: Store, raw: DataFrame) -> DataFrame:
     partitioning serves both the current-row aggregation and the series
     layout of the written store, so the job shuffles the points only once.
     Every current row is written once, under ``status=clean`` or
-    ``status=quarantine`` and then by series.  Returns the clean store re-read.
+    ``status=quarantine`` and then by series.  A rerun replaces all earlier
+    output.  Returns the clean store re-read.
     """
     laid = raw.repartitionByRange("series_id", "ts_ms")
     cur = current.current_points(laid).withColumn("reason", bad_value_reason(F.col("value")))
     status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    (cur.select("series_id", "ts_ms", "value", "reason", status.alias("status"))
-     .write.mode("overwrite").partitionBy("status", "series_id").parquet(store.path("ingested")))
+    store.write_version(cur.select("series_id", "ts_ms", "value", "reason", status.alias("status")),
+                        "ingested", "status", "series_id")
     return ingested_points(store)
 
 
+INGESTED_SCHEMA = "ts_ms bigint, value double, reason string, status string, series_id string"
+
+
 def ingested_points(store: Store) -> DataFrame:
     """Clean points written by ``ingest_points_into``: series_id, ts_ms, value."""
-    schema = "ts_ms bigint, value double, reason string, series_id string"
-    return (store.spark.read.schema(schema).parquet(store.path("ingested/status=clean"))
+    return (store.read_version("ingested", INGESTED_SCHEMA).where("status = 'clean'")
             .select("series_id", "ts_ms", "value"))
 
 
 def ingested_quarantine(store: Store) -> DataFrame:
     """Quarantined current points: series_id, ts_ms, value, reason ('null' or 'non_finite')."""
-    schema = "ts_ms bigint, value double, reason string, series_id string"
-    return (store.spark.read.schema(schema).parquet(store.path("ingested/status=quarantine"))
+    return (store.read_version("ingested", INGESTED_SCHEMA).where("status = 'quarantine'")
             .select("series_id", "ts_ms", "value", "reason"))
 
 
@@ -104,11 +106,15 @@ def metadata_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- metadata ----------------------------------------------------------------
 
 def ingest_metadata_into(store: Store, writes: DataFrame) -> DataFrame:
-    """Write the current entry of every (series_id, name) and return it re-read."""
-    cur = current.current_metadata(writes)
-    cur.write.mode("overwrite").parquet(store.path("metadata_current"))
-    schema = "series_id string, name string, value string, dtype string, num_value bigint"
-    return store.spark.read.schema(schema).parquet(store.path("metadata_current"))
+    """Upsert metadata writes and return the current entry of every (series_id, name), re-read.
+
+    The store keeps the latest write of each key; a write older than the stored
+    one changes nothing.
+    """
+    known = store.read_version("metadata_current", META_SCHEMA)
+    store.write_version(current.latest_writes(known.unionByName(writes.select(*known.columns))),
+                        "metadata_current")
+    return current.current_metadata(store.read_version("metadata_current", META_SCHEMA))
 
 
 def ingest_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,21 +84,38 @@ class Store:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(by).parquet(self.path(name)))
 
-    def write_points(self, points: DataFrame, replace_all: bool = False) -> None:
+    def _versions(self, name: str) -> dict[int, bool]:
+        """The versions of a dataset that is replaced whole, and whether each was written to its end."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        top = path(self.path(name))
+        fs = top.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = [f.getPath() for f in fs.listStatus(top)] if fs.exists(top) else []
+        return {int(p.getName().removeprefix("v")): fs.exists(path(p, "_SUCCESS")) for p in found}
+
+    def write_version(self, rows: DataFrame, name: str, *by: str) -> None:
+        """Replace a whole dataset by writing its next version.
+
+        Readers take the latest version that was written to its end, so a run
+        that stops half-way leaves the one before it in force.
+        """
+        number = max(self._versions(name), default=0) + 1
+        rows.write.partitionBy(*by).parquet(f"{self.path(name)}/v{number}")
+
+    def read_version(self, name: str, schema: str | T.StructType) -> DataFrame:
+        """The current version of a dataset written by ``write_version``; empty if there is none."""
+        done = [number for number, complete in self._versions(name).items() if complete]
+        if not done:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.path(name)}/v{max(done)}")
+
+    def write_points(self, points: DataFrame) -> None:
         """Write points laid out by series; contiguous time ranges go to one task."""
         laid = points.select("series_id", "ts_ms", "value").repartitionByRange("series_id", "ts_ms")
-        if replace_all:
-            laid.write.mode("overwrite").partitionBy("series_id").parquet(self.path("points"))
-        else:
-            self._write_partitioned(laid, "points", "series_id")
+        self._write_partitioned(laid, "points", "series_id")
 
-    def write_metadata(self, rows: DataFrame, replace_all: bool = False) -> None:
+    def write_metadata(self, rows: DataFrame) -> None:
         """Upsert metadata writes; rows need series_id, name, value, dtype, updated_at."""
-        out = rows.select(*[f.name for f in META_SCHEMA.fields])
-        if replace_all:
-            out.write.mode("overwrite").partitionBy("series_id").parquet(self.path("metadata"))
-        else:
-            self._write_partitioned(out, "metadata", "series_id")
+        self._write_partitioned(rows.select(*[f.name for f in META_SCHEMA.fields]), "metadata", "series_id")
 
     def append_metadata(self, rows: DataFrame) -> None:
         """Add metadata writes without touching earlier ones."""
