@@ -69,7 +69,8 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
 
     The first word that two sets share stands before all others they share, so a
     pair may be similar only if enough words follow some shared one on both sides.
-    Parity bits rule out most pairs whose other words differ.  A small gap between places and sizes makes a likely match.  Pairs can repeat.
+    Parity bits rule out most pairs whose other words differ.  The share of bits
+    that differ is the gap: the smaller, the likelier a match.  Pairs can repeat.
     """
     postings = sets.select("first", "n", "bits", F.posexplode("prefix").alias("i", "word"))
     a, b = postings.alias("a"), postings.alias("b")
@@ -80,8 +81,7 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     return (a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.first") < F.col("b.first"))
                    & (most * (100 + percent) >= percent * total)
                    & (apart * (100 + percent) <= (100 - percent) * total))
-            .select(name("a").alias("x"), name("b").alias("y"),
-                    (F.abs(F.col("a.n") - F.col("b.n")) + F.abs(F.col("a.i") - F.col("b.i"))).alias("gap")))
+            .select(name("a").alias("x"), name("b").alias("y"), (apart / total).alias("gap")))
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
