@@ -64,7 +64,19 @@ def _parities() -> Column:
     return F.struct(half(lambda odd: odd).alias("odd"), half(lambda odd: 1 - odd).alias("even"))
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+def _postings(sets: DataFrame) -> DataFrame:
+    """(word, line_set) for each word in the prefix of each set; i is the place of the word."""
+    return sets.select(F.posexplode("prefix").alias("i", "word"), "first", "n", "bits").select(
+        "word", F.struct("first", "n", "i", "bits").alias("line_set"))
+
+
+def _first_of_each_word(postings: DataFrame) -> DataFrame:
+    """The earliest set of each word that several sets have in their prefix."""
+    return materialize(postings.groupBy("word").agg(F.min("line_set").alias("line_set"), F.count("*").alias("sets"))
+                       .where("sets > 1").drop("sets"))
+
+
+def _candidates(earlier: DataFrame, later: DataFrame, percent: int) -> DataFrame:
     """Rows (x, y, gap): set x comes before y, shares a word of its prefix and may be similar.
 
     The first word that two sets share stands before all others they share, so a
@@ -72,15 +84,15 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     Parity bits rule out most pairs whose other words differ.  The share of bits
     that differ is the gap: the smaller, the likelier a match.  Pairs can repeat.
     """
-    postings = sets.select("first", "n", "bits", F.posexplode("prefix").alias("i", "word"))
-    a, b = postings.alias("a"), postings.alias("b")
+    a, b = earlier.withColumnRenamed("line_set", "a"), later.withColumnRenamed("line_set", "b")
     most = F.least(F.col("a.n") - F.col("a.i"), F.col("b.n") - F.col("b.i"))
     total = F.col("a.n") + F.col("b.n")
     apart = sum(F.bit_count(F.col(f"a.bits.{half}").bitwiseXOR(F.col(f"b.bits.{half}"))) for half in ("odd", "even"))
     name = lambda side: F.struct(f"{side}.first.key", f"{side}.first.at")
-    return (a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.first") < F.col("b.first"))
-                   & (most * (100 + percent) >= percent * total)
-                   & (apart * (100 + percent) <= (100 - percent) * total))
+    return (a.alias("p").join(b.alias("q"), (F.col("p.word") == F.col("q.word"))
+                              & (F.col("a.first") < F.col("b.first"))
+                              & (most * (100 + percent) >= percent * total)
+                              & (apart * (100 + percent) <= (100 - percent) * total))
             .select(name("a").alias("x"), name("b").alias("y"), (apart / total).alias("gap")))
 
 
@@ -118,14 +130,18 @@ def drop_repeated_lines(docs: DataFrame, percent: int = PERCENT, id_col: str = "
     lines = materialize(_lines(rows).select("id", "key", "at", words.alias("words"))
                         .select("id", "key", "at", F.xxhash64("words").alias("line_set"), n.alias("n"),
                                 prefix.alias("prefix"), _parities().alias("bits"))).where("n > 0")
-    sets = lines.groupBy("line_set").agg(F.min(place).alias("first"), F.first("n").alias("n"),
-                                         F.first("prefix").alias("prefix"), F.first("bits").alias("bits"))
-    pairs = materialize(_candidates(sets, percent))
-    # One similar line is enough, so the likeliest is compared before all others.
-    likely = materialize(_similar(pairs.groupBy("y").agg(F.min_by("x", "gap").alias("x")), rows, percent))
-    others = pairs.join(likely, "y", "left_anti").select("x", "y").distinct()
-    similar = likely.union(_similar(others, rows, percent)).select("y.key", "y.at")
-    again = (lines.join(lines.groupBy("line_set").agg(F.min(place).alias("first")), "line_set")
+    sets = materialize(lines.groupBy("line_set").agg(
+        F.min(place).alias("first"), F.first("n").alias("n"), F.first("prefix").alias("prefix"),
+        F.first("bits").alias("bits")))
+    postings = _postings(sets)
+    # One similar line is enough.  Each line is first compared with the likeliest of the earliest
+    # lines of its words, which settles large groups of near-equal lines without forming their pairs.
+    likely = _candidates(_first_of_each_word(postings), postings, percent)
+    settled = materialize(_similar(likely.groupBy("y").agg(F.min_by("x", "gap").alias("x")), rows, percent))
+    open_sets = sets.join(settled, F.struct("first.key", "first.at") == F.col("y"), "left_anti")
+    others = _candidates(postings, _postings(open_sets), percent).select("x", "y").distinct()
+    similar = settled.union(_similar(others, rows, percent)).select("y.key", "y.at")
+    again = (lines.join(sets.select("line_set", "first"), "line_set")
              .where(F.col("first") < place).select("key", "at"))
     gone = materialize(similar.union(again).groupBy("key").agg(F.collect_set("at").alias("gone")))
     size = gone.agg(F.sum(F.size("gone") * 4 + 48)).first()[0] or 0
