@@ -72,8 +72,9 @@ def _postings(sets: DataFrame) -> DataFrame:
 
 def _first_of_each_word(postings: DataFrame) -> DataFrame:
     """The earliest set of each word that several sets have in their prefix."""
-    return materialize(postings.groupBy("word").agg(F.min("line_set").alias("line_set"), F.count("*").alias("sets"))
-                       .where("sets > 1").drop("sets"))
+    found = materialize(postings.groupBy("word").agg(F.min("line_set").alias("line_set"), F.count("*").alias("sets"))
+                        .where("sets > 1").drop("sets"))
+    return broadcast_if_small(found, found.count() * 80)
 
 
 def _candidates(earlier: DataFrame, later: DataFrame, percent: int) -> DataFrame:
