@@ -67,7 +67,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
     Output columns: request_id, dataset_name, submitted_at, params, is_object,
     k_is_int, k (null when not an integer or beyond bigint), k_negative,
-    table_is_str, table_name, chunk_present, chunk_ok, pattern_ok, pattern.
+    table_is_str, table_name, chunk_present, chunk_ok, chunk_points (null unless
+    chunk_ok and within bigint), pattern_ok, pattern.
     """
     v = requests.withColumn("__v", F.expr("try_parse_json(params)"))
     is_obj = F.coalesce(F.expr("schema_of_variant(__v)").startswith("OBJECT"), F.lit(False))
@@ -93,6 +94,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         (is_obj & _present("nb_points_by_chunk")).alias("chunk_present"),
         (chunk_int & F.coalesce(chunk_val.try_cast("decimal(38,0)") >= 1, F.lit(False)))
         .alias("chunk_ok"),
+        F.when(chunk_int, chunk_val.try_cast("bigint")).alias("chunk_points"),
         pattern_ok.alias("pattern_ok"),
         pattern.alias("pattern"))
 

@@ -197,15 +197,19 @@ def reduce_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _named(_reduction(spark, tables_dir).scores(centred=True))
 
 
-def standardized_pca(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Variance table after z-normalising each member column (constant columns become 0)."""
-    r = _reduction(spark, tables_dir)
+def standardized(r: DatasetReduction, k: int) -> Reduction:
+    """The reduction of ``r`` with each member column z-normalised (constant columns become 0)."""
     std = r.stats.select(DS, "pos", "mean", "std")
     z = (r.cells.join(broadcast_if_small(std, r.n_members * 96), [DS, "pos"])
          .withColumn("value", F.when(F.col("std") > 0, (F.col("value") - F.col("mean")) / F.col("std"))
                      .otherwise(F.lit(0.0)))
          .select(DS, "pos", "ts_ms", "value"))
-    return Reduction(z, r.size, r.k).variance
+    return Reduction(z, r.size, k)
+
+
+def standardized_pca(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Variance table after z-normalising each member column."""
+    return standardized(_reduction(spark, tables_dir), k=2).variance
 
 
 # -- reference SQL (DuckDB) ----------------------------------------------------

@@ -3,7 +3,7 @@
 The input folder is never written.  Everything a job creates goes to a store
 root with these Parquet datasets:
 
-- ``points/``        component and ingested points, partitioned by series_id
+- ``points/``        component points, partitioned by series_id; chunk numbers their time chunks
 - ``metadata/``      metadata writes (series_id, name, value, dtype, updated_at),
                      partitioned by series_id; the latest write per key is current
 - ``series/``        catalog entries (series_id, func_id, created_at, request_id),
@@ -11,7 +11,8 @@ root with these Parquet datasets:
 - ``tables/``        stored result tables, partitioned by table_name
 - ``table_catalog/`` (table_name, title, description, created_at, request_id),
                      partitioned by request_id
-- ``run_log/``       progress events, partitioned by request_id
+- ``run_log/``       progress events, partitioned by request_id; only ever appended to
+- ``discarded/``     what stopped runs left behind: hidden from every reader until written again
 
 Partitioned datasets are written with dynamic partition overwrite, so
 rewriting a series or a request replaces what it left before instead of
@@ -45,12 +46,20 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 POINT_SCHEMA = T.StructType([T.StructField("series_id", T.StringType()),
                              T.StructField("ts_ms", T.LongType()),
-                             T.StructField("value", T.DoubleType())])
+                             T.StructField("value", T.DoubleType()),
+                             T.StructField("chunk", T.LongType())])
 META_SCHEMA = SCHEMAS["ts_meta"]
 SERIES_SCHEMA = T.StructType(SCHEMAS["ts_refs"].fields + [T.StructField("request_id", T.LongType())])
 CATALOG_SCHEMA = T.StructType(SCHEMAS["stored_tables"].fields
                               + [T.StructField("request_id", T.LongType())])
 RUN_LOG_SCHEMA = SCHEMAS["run_log"]
+#: One row per output of a stopped run.  Names and tables that the input tables hold are set
+#: only where the run had created them.
+DISCARDED_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()),
+                                 T.StructField("series_id", T.StringType()),
+                                 T.StructField("func_id", T.StringType()),
+                                 T.StructField("table_name", T.StringType()),
+                                 T.StructField("discarded_at", T.TimestampType())])
 VARIANCE_SCHEMA = T.StructType([T.StructField("pc_id", T.IntegerType()),
                                 T.StructField("pc", T.StringType()),
                                 T.StructField("explained_variance", T.DoubleType()),
@@ -109,8 +118,8 @@ class Store:
         return self.spark.read.schema(schema).parquet(f"{self.path(name)}/v{max(done)}")
 
     def write_points(self, points: DataFrame) -> None:
-        """Write points laid out by series; contiguous time ranges go to one task."""
-        laid = points.select("series_id", "ts_ms", "value").repartitionByRange("series_id", "ts_ms")
+        """Write points laid out by series; the time chunks of one series lie in order."""
+        laid = points.select("series_id", "ts_ms", "value", "chunk").repartitionByRange("series_id", "chunk", "ts_ms")
         self._write_partitioned(laid, "points", "series_id")
 
     def write_metadata(self, rows: DataFrame) -> None:
@@ -137,13 +146,42 @@ class Store:
                                 "table_catalog", "request_id")
 
     def write_run_log(self, rows: DataFrame) -> None:
-        """Replace the run log events of the requests present in ``rows``."""
-        self._write_partitioned(rows.select(*[f.name for f in RUN_LOG_SCHEMA.fields]),
-                                "run_log", "request_id")
+        """Append progress events."""
+        (rows.select(*[f.name for f in RUN_LOG_SCHEMA.fields]).coalesce(1)
+         .write.mode("append").partitionBy("request_id").parquet(self.path("run_log")))
+
+    def discard(self, rows: DataFrame) -> None:
+        """Hide the outputs in ``rows`` (columns of ``DISCARDED_SCHEMA``) that were written before."""
+        rows.select(*[f.name for f in DISCARDED_SCHEMA.fields]).write.mode("append").parquet(self.path("discarded"))
+
+    def _kept(self, own: DataFrame, key: str, written: str) -> DataFrame:
+        """Rows of ``own`` that were not discarded after the time in column ``written``."""
+        if not self._exists("discarded"):
+            return own
+        gone = self._discarded().where(F.col(key).isNotNull()).groupBy(key).agg(F.max("discarded_at").alias("gone_at"))
+        return (own.join(gone, key, "left").where(F.col("gone_at").isNull() | (F.col(written) > F.col("gone_at")))
+                .select(*own.columns))
+
+    def _discarded(self) -> DataFrame:
+        return self._read("discarded", DISCARDED_SCHEMA)
 
     # -- readers ------------------------------------------------------------
+    def _own_series(self) -> DataFrame:
+        own = self._read("series", SERIES_SCHEMA).select(*[f.name for f in SERIES_SCHEMA.fields])
+        return self._kept(own, "request_id", "created_at")
+
+    def _own_tables(self) -> DataFrame:
+        own = self._read("table_catalog", CATALOG_SCHEMA).select(*[f.name for f in CATALOG_SCHEMA.fields])
+        return self._kept(own, "request_id", "created_at")
+
     def points(self) -> DataFrame:
-        return self._read("points", POINT_SCHEMA).select("series_id", "ts_ms", "value")
+        """Points of the store's series; those of a discarded series count once it is registered again."""
+        own = self._read("points", POINT_SCHEMA).select("series_id", "ts_ms", "value", "chunk")
+        if not self._exists("discarded"):
+            return own
+        hidden = (self._discarded().select("series_id").distinct()
+                  .join(self._own_series().select("series_id"), "series_id", "left_anti"))
+        return own.join(hidden, "series_id", "left_anti").select(*own.columns)
 
     def all_points(self) -> DataFrame:
         """Raw points of the base table and the store's own series, as point rows.
@@ -151,36 +189,41 @@ class Store:
         Store series have ids of their own, so their rows never compete with
         base rows under the current-row rule; they carry no load time.
         """
-        own = self.points().withColumn("loaded_at", F.lit(None).cast("timestamp"))
+        own = self.points().drop("chunk").withColumn("loaded_at", F.lit(None).cast("timestamp"))
         return own if self.base is None else self.base.ts_points.unionByName(own)
 
     def metadata_writes(self) -> DataFrame:
         """Metadata writes of the store, plus the base table's when there is one."""
-        own = self._read("metadata", META_SCHEMA).select(*[f.name for f in META_SCHEMA.fields])
+        own = self._kept(self._read("metadata", META_SCHEMA).select(*[f.name for f in META_SCHEMA.fields]),
+                         "series_id", "updated_at")
         return own if self.base is None else self.base.ts_meta.unionByName(own)
 
     def series_catalog(self) -> DataFrame:
         """(series_id, func_id, created_at, request_id) of base and store entries."""
-        own = self._read("series", SERIES_SCHEMA).select(*[f.name for f in SERIES_SCHEMA.fields])
+        own = self._own_series()
         if self.base is None:
             return own
-        base = self.base.ts_refs.withColumn("request_id", F.lit(None).cast("bigint"))
+        base = self.base.ts_refs.join(self._discarded().select("func_id"), "func_id", "left_anti").select(
+            "series_id", "func_id", "created_at").withColumn("request_id", F.lit(None).cast("bigint"))
         # A name registered again by the store supersedes the base entry.
         return base.join(own.select("func_id"), "func_id", "left_anti").unionByName(own)
 
     def table_catalog(self) -> DataFrame:
-        own = self._read("table_catalog", CATALOG_SCHEMA).select(
-            *[f.name for f in CATALOG_SCHEMA.fields])
+        own = self._own_tables()
         if self.base is None:
             return own
-        base = self.base.stored_tables.withColumn("request_id", F.lit(None).cast("bigint"))
+        base = self.base.stored_tables.join(self._discarded().select("table_name"), "table_name", "left_anti").select(
+            "table_name", "title", "description", "created_at").withColumn("request_id", F.lit(None).cast("bigint"))
         return base.join(own.select("table_name"), "table_name", "left_anti").unionByName(own)
 
+    def tables(self) -> DataFrame:
+        """Rows of all tables that the store's own catalog lists, with their table_name."""
+        schema = T.StructType(VARIANCE_SCHEMA.fields + [T.StructField("table_name", T.StringType())])
+        return self._read("tables", schema).join(self._own_tables().select("table_name"), "table_name", "left_semi")
+
     def table(self, name: str) -> DataFrame:
         """Rows of one stored table, read from its partition alone."""
-        schema = T.StructType(VARIANCE_SCHEMA.fields + [T.StructField("table_name", T.StringType())])
-        return (self._read("tables", schema).where(F.col("table_name") == F.lit(name))
-                .select(*[f.name for f in VARIANCE_SCHEMA.fields]))
+        return self.tables().where(F.col("table_name") == F.lit(name)).select(*[f.name for f in VARIANCE_SCHEMA.fields])
 
     def run_log(self) -> DataFrame:
         own = self._read("run_log", RUN_LOG_SCHEMA).select(*[f.name for f in RUN_LOG_SCHEMA.fields])

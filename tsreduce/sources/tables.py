@@ -35,6 +35,11 @@ SCHEMAS: dict[str, T.StructType] = {
     # Reduction requests and their progress log.
     "pca_requests": _schema(("request_id", _L), ("dataset_name", _S), ("params", _S),
                             ("submitted_at", _TS)),
+    "list_requests": T.StructType([
+        T.StructField("request_id", _L, True),
+        T.StructField("ts_list", T.ArrayType(_schema(("series_id", _S), ("func_id", _S)), True), True),
+        T.StructField("params", _S, True), T.StructField("submitted_at", _TS, True),
+    ]),
     "run_log": _schema(("request_id", _L), ("step", _S), ("detail", _S), ("logged_at", _TS)),
     # Catalog of stored result tables.
     "stored_tables": _schema(("table_name", _S), ("title", _S), ("description", _S),
