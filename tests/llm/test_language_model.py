@@ -9,6 +9,7 @@ import pytest
 
 from tsreduce.llm import gated_network as network
 from tsreduce.llm.language_model import score_texts
+from tsreduce.llm.word_tree import WordTree
 
 
 def test_gradients_match_differences():
@@ -50,5 +51,49 @@ def test_scores(spark):
     assert all(r.score < 0 for r in found)
 
 
+def test_tree_gradients_match_differences():
+    rng = np.random.default_rng(3)
+    w = {k: (v + rng.normal(0, 0.1, v.shape)).astype(np.float64)
+         for k, v in network.start_weights(np.arange(64.0, 0, -1), 50.0).items()}
+    tree = WordTree(np.arange(11.0, 0, -1), network.STATES)
+    tree.vectors = rng.normal(0, 0.3, tree.vectors.shape)
+    ids, live = rng.integers(60, 75, (5, 6)), np.ones((5, 6), dtype=bool)
+    h, before = rng.normal(0, 1, (5, network.STATES)), np.full(5, 70)
+    loss = lambda: -network.run_window(w, h, before, ids, live, False, tree)[1].sum(dtype=np.float64)
+    dense = network.run_window(w, h, before, ids, live, True, tree)[2]
+    own = np.zeros_like(tree.vectors)
+    for at, g in tree.gradients:
+        own[at] += g
+    forks = slice(tree.first_fork, None)
+    for values, grad in ((tree.vectors[:tree.first_fork], own[:tree.first_fork]), (tree.vectors[forks], own[forks]),
+                         (w["state"], dense["state"]), (w["input"], dense["input"])):
+        at = np.unravel_index(np.abs(grad).argmax(), grad.shape)
+        keep = values[at]
+        values[at] = keep + 1e-3
+        up = loss()
+        values[at] = keep - 1e-3
+        assert grad[at] == pytest.approx((up - loss()) / 2e-3, rel=1e-2)
+        values[at] = keep
+
+
+def test_tree_chances_add_up():
+    tree = WordTree(np.arange(1.0, 12), network.STATES)
+    state = np.ones((11, network.STATES))
+    assert np.exp(tree.log_chances(np.arange(11), state, False)[0]) == pytest.approx(np.arange(1.0, 12) / 66, rel=1e-5)
+    tree.vectors = np.random.default_rng(4).normal(0, 0.3, tree.vectors.shape)
+    assert np.exp(tree.log_chances(np.arange(11), state, False)[0]).sum() == pytest.approx(1, rel=1e-5)
+
+
+def test_rarer_words_are_told_apart(spark):
+    rng = random.Random(6)
+    common = [f"all{i}" for i in range(520)]  # made-up words that say nothing about the others
+    tongues = [[f"{p}{i}" for i in range(600)] for p in ("ba", "ko")]  # made-up languages of rarer words
+    rows = [(i, " ".join(rng.choice(common if rng.random() < 0.5 else tongues[i % 2]) for _ in range(80)))
+            for i in range(9000)]
+    found = score_texts(spark.createDataFrame(rows, "doc_id long, text string").repartition(2)).where("held_out").collect()
+    gain = sum(r.score - r.base_score for r in found) / sum(r.n_tokens for r in found)
+    assert gain > 0.05  # of at most 0.15: half of the words could be guessed twice as well
+
+
 def test_empty_table(spark):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string")).collect() == []

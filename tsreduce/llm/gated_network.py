@@ -3,7 +3,7 @@
 The chance of a word is the chance of its class given the state, times the
 chance of the word within its class given the state.  Words are numbered by
 frequency, and ``IN_CLASS`` neighbours share a class.  The last class stands
-for all rarer words; telling these apart is left to the caller.
+for all rarer words, which a ``WordTree`` tells apart.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from tsreduce.llm.word_tree import WordTree
+
 STATES = 16
 IN_CLASS = 32
 #: Words over which errors are passed back; states are carried on from window to window.
@@ -44,16 +46,22 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def run_window(w: Weights, h: np.ndarray, before: np.ndarray, ids: np.ndarray, live: np.ndarray,
-               learn: bool) -> tuple[np.ndarray, np.ndarray, Weights]:
+               learn: bool, tree: WordTree | None = None) -> tuple[np.ndarray, np.ndarray, Weights]:
     """New states, log-chance of each of ``ids`` [lane, step], and gradients if asked for.
 
     ``before`` is the word ahead of the window in each lane, and ``live`` marks real words.
+    Ids from the last row of the input weights on are the leaves of ``tree``, which
+    keeps the gradients of its own vectors.
     """
-    steps, s = ids.shape[1], STATES
-    x = np.concatenate([before[:, None], ids[:, :-1]], axis=1)
+    steps, s, rare = ids.shape[1], STATES, len(w["input"]) - 1
+    words = np.concatenate([before[:, None], ids[:, :-1]], axis=1)
+    x = np.minimum(words, rare)
     trace, states = [], []
     for t in range(steps):
         a, g = w["input"][x[:, t]], h @ w["state"]
+        if tree:
+            far = np.flatnonzero(words[:, t] >= rare)
+            a[far, 2 * s:] += tree.vectors[words[far, t] - rare]
         gates = _sigmoid(a[:, :2 * s] + g[:, :2 * s])
         r, z = gates[:, :s], gates[:, s:]
         c = np.tanh(a[:, 2 * s:] + r * g[:, 2 * s:])
@@ -84,6 +92,12 @@ def run_window(w: Weights, h: np.ndarray, before: np.ndarray, ids: np.ndarray, l
                 q[np.arange(b - a), inside] -= 1
                 grad["word"][own], grad["word_bias"][own] = q.T @ out_h[at], q.sum(axis=0)
                 d_out[at] += q @ w["word"][own]
+    far = np.flatnonzero(target >= rare)
+    if tree and len(far):
+        inside, d_far = tree.log_chances(target[far] - rare, out_h[far], learn)
+        logp[far] += inside
+        if learn:
+            d_out[far] += d_far
     scores = np.zeros(ids.shape, dtype=np.float32)
     scores[lane, step] = logp
     if learn:
@@ -106,6 +120,9 @@ def run_window(w: Weights, h: np.ndarray, before: np.ndarray, ids: np.ndarray, l
         order = np.argsort(read, kind="stable")
         starts = np.flatnonzero(np.diff(read[order], prepend=-1))
         grad["input"][read[order][starts]] = np.add.reduceat(passed.reshape(-1, 3 * s)[order], starts)
+        far = np.flatnonzero(read == rare)
+        if tree and len(far):
+            tree.read_gradient(words.T.ravel()[far] - rare, passed.reshape(-1, 3 * s)[far, 2 * s:])
     return h, scores, grad
 
 
@@ -121,7 +138,7 @@ def _lanes(texts: list[np.ndarray], start: int) -> Iterator[tuple[np.ndarray, np
         yield own, ids, live
 
 
-def _windows(w: Weights, ids: np.ndarray, live: np.ndarray, learn: bool):
+def _windows(w: Weights, ids: np.ndarray, live: np.ndarray, learn: bool, tree: WordTree | None):
     """Results of the windows of one batch; lanes leave once their text has ended."""
     h = np.zeros((len(ids), STATES), dtype=np.float32)
     before = np.full(len(ids), len(w["input"]) - 1)
@@ -129,28 +146,28 @@ def _windows(w: Weights, ids: np.ndarray, live: np.ndarray, learn: bool):
         first = int(np.argmax(live[:, t]))  # lanes are sorted by length
         own = slice(first, None)
         part = ids[own, t:t + WINDOW]
-        h_new, scores, grad = run_window(w, h[own], before[own], part, live[own, t:t + WINDOW], learn)
+        h_new, scores, grad = run_window(w, h[own], before[own], part, live[own, t:t + WINDOW], learn, tree)
         h[own], before[own] = h_new, part[:, -1]
         yield own, scores, grad, live[own, t:t + WINDOW].sum()
 
 
-def score(w: Weights, texts: list[np.ndarray]) -> np.ndarray:
+def score(w: Weights, texts: list[np.ndarray], tree: WordTree | None = None) -> np.ndarray:
     """Natural log-probability of each text, every word of it included."""
     out = np.zeros(len(texts))
     for own, ids, live in _lanes(texts, len(w["input"]) - 1):
-        for part, scores, _, _ in _windows(w, ids, live, False):
+        for part, scores, _, _ in _windows(w, ids, live, False, tree):
             out[own[part]] += scores.sum(axis=1, dtype=np.float64)
     return out
 
 
-def train(w: Weights, texts: list[np.ndarray], rate: float = 0.02) -> None:
-    """One pass over ``texts`` with truncated backpropagation; changes ``w`` in place (Adam steps)."""
+def train(w: Weights, texts: list[np.ndarray], tree: WordTree | None = None, rate: float = 0.02) -> None:
+    """One pass over ``texts`` with truncated backpropagation; changes ``w`` (Adam steps) and ``tree`` in place."""
     mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     batches = list(_lanes(texts, len(w["input"]) - 1))
     step = 0
     for i in np.random.default_rng(5).permutation(len(batches)):
         _, ids, live = batches[i]
-        for _, _, grad, n in _windows(w, ids, live, True):
+        for _, _, grad, n in _windows(w, ids, live, True, tree):
             step += 1
             pace = rate * min(1.0, n / 1000) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
             for k, g in grad.items():
@@ -158,3 +175,5 @@ def train(w: Weights, texts: list[np.ndarray], rate: float = 0.02) -> None:
                 mean[k] += 0.1 * (g - mean[k])
                 square[k] += 0.001 * (g * g - square[k])
                 w[k] -= pace * mean[k] / (np.sqrt(square[k]) + 1e-6)
+            if tree:
+                tree.step()

@@ -3,9 +3,10 @@
 Word counts cover every training text.  The network is trained on every
 training text too: each task starts from the same weights and passes over its
 own texts, and the results are averaged by the number of words.  The network
-knows the most frequent words; rarer ones share a class, within which their
-chance follows their counts.  Counts of very rare words are joined to the
-texts, so no task needs the whole vocabulary.
+tells apart all words that occur often enough to learn from, so it grows with
+the texts.  Only the chances of words hardly ever seen follow their counts.
+Counts of very rare words are joined to the texts, so no task needs the whole
+vocabulary.
 """
 
 from __future__ import annotations
@@ -21,12 +22,15 @@ from pyspark.sql import functions as F
 from tsreduce.llm import gated_network as network
 from tsreduce.llm.labelled import in_fold
 from tsreduce.llm.text_batches import map_texts, pieces
+from tsreduce.llm.word_tree import WordTree
 from tsreduce.llm.words import word_codes
 from tsreduce.operators.joins import materialize
 
 FOLDS, HELD_OUT = 7, 2
-#: Words the network tells apart, and words whose counts are sent to every task.
-NETWORK_WORDS = 512
+#: Words with classes of their own; the tree holds all others that occur at least ``LEARNT_FROM`` times.
+CLASS_WORDS = 512
+LEARNT_FROM = 16
+#: Words whose counts are sent to every task, or more if the network knows more.
 SENT_WORDS = 1 << 18
 BATCH_BYTES = 16 << 20
 END = np.uint64(0x454E44)
@@ -67,34 +71,49 @@ class Vocabulary:
         return np.where(known, self.rank[at], len(self.words)), np.where(known, self.counts[at], 0)
 
 
-def _network_ids(rank: np.ndarray) -> np.ndarray:
-    return np.minimum(rank, NETWORK_WORDS).astype(np.int32)
+def _network_ids(rank: np.ndarray, known: int) -> np.ndarray:
+    """Numbers in the network, which knows the first ``known`` words; CLASS_WORDS stands for all others."""
+    return np.where(rank < CLASS_WORDS, rank, np.where(rank < known, rank + 1, CLASS_WORDS)).astype(np.int32)
 
 
-def train_network(texts: DataFrame, vocabulary: Vocabulary, start: network.Weights) -> network.Weights:
-    """Weights averaged over passes that each start from ``start``; together they see all ``texts``."""
-    shapes = {k: v.shape for k, v in start.items()}
+def train_network(texts: DataFrame, vocabulary: Vocabulary, start: network.Weights,
+                  mass: np.ndarray) -> tuple[network.Weights, WordTree]:
+    """Weights averaged over passes that each start from ``start``; together they see all ``texts``.
+
+    ``mass`` has the counts of the leaves of the tree.  Its vectors are averaged over
+    the passes that met them.
+    """
+    size, width = sum(v.size for v in start.values()), network.STATES
+    rows, known = -(-size // width), CLASS_WORDS + len(mass) - 1
+    columns = [f"v{i}" for i in range(width)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        w, n = {k: v.copy() for k, v in start.items()}, 0
+        w, tree, n = {k: v.copy() for k, v in start.items()}, WordTree(mass, width), 0
         for batch in batches:
             column = pc.fill_null(batch.column(0), "")
             for a, b in pieces(column, BATCH_BYTES):
-                ids = [_network_ids(vocabulary.find(t)[0]) for t in tokens(column.slice(a, b - a))]
-                network.train(w, ids)
+                ids = [_network_ids(vocabulary.find(t)[0], known) for t in tokens(column.slice(a, b - a))]
+                network.train(w, ids, tree)
                 n += sum(map(len, ids))
         if n:
-            flat = np.concatenate([w[k].ravel() for k in shapes]).astype(np.float64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * n),
-                                              pa.array(np.full(len(flat), n))], names=["at", "weighted", "n"])
-
-    found = (texts.mapInArrow(run, "at long, weighted double, n long").groupBy("at")
-             .agg((F.sum("weighted") / F.sum("n")).alias("weight")).toPandas().sort_values("at"))
+            flat = np.zeros(rows * width, dtype=np.float32)
+            flat[:size] = np.concatenate([v.ravel() for v in w.values()])
+            met = np.flatnonzero(tree.heat)
+            for at, share, values in ((np.arange(rows), np.full(rows, n, np.float64), flat.reshape(rows, width)),
+                                      (rows + met, tree.heat[met].astype(np.float64), tree.vectors[met])):
+                yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(share), *map(pa.array, (values * share[:, None]).T)],
+                                                 names=["at", "share", *columns])
+
+    found = (texts.mapInArrow(run, ", ".join(["at long", "share double", *(f"{c} double" for c in columns)]))
+             .groupBy("at").agg(*((F.sum(c) / F.sum("share")).cast("float").alias(c) for c in columns)).toPandas())
+    tree = WordTree(mass, width)
     if found.empty:
-        return start
-    flat = found["weight"].to_numpy(np.float32)
-    cuts = np.cumsum([int(np.prod(s)) for s in shapes.values()])[:-1]
-    return {k: part.reshape(s) for (k, s), part in zip(shapes.items(), np.split(flat, cuts))}
+        return start, tree
+    values = np.concatenate([np.zeros((rows, width), dtype=np.float32), tree.vectors])
+    values[found["at"].to_numpy()] = found[columns].to_numpy()
+    tree.vectors = values[rows:]
+    cuts = np.cumsum([v.size for v in start.values()])
+    return {k: part.reshape(v.shape) for (k, v), part in zip(start.items(), np.split(values[:rows].ravel(), cuts))}, tree
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -109,17 +128,21 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                        in_fold(F.col(id_col), FOLDS, HELD_OUT).alias("held_out"))
     training = rows.where("not held_out").select("text")
     counts = materialize(count_words(training))
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(SENT_WORDS).toPandas()
+    total, distinct, learnt = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"),
+                                         F.count_if(F.col("n") >= LEARNT_FROM)).first()
+    top = counts.orderBy(F.desc("n"), "word").limit(max(SENT_WORDS, learnt)).toPandas()
     words, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     if not len(words):  # nothing to learn from: every word is unknown
         words, n = np.array([END]), np.array([0])
     vocabulary = Vocabulary(words, n)
-    head = np.zeros(NETWORK_WORDS)
-    head[:min(len(n), NETWORK_WORDS)] = n[:NETWORK_WORDS]
-    # Add-one mass of the words that the network does not tell apart, with one for all unknown words.
-    rare = float(total - head.sum() + max(0, distinct - NETWORK_WORDS) + 1)
-    weights = train_network(training, vocabulary, network.start_weights(head, rare))
+    head = np.zeros(CLASS_WORDS)
+    head[:min(len(n), CLASS_WORDS)] = n[:CLASS_WORDS]
+    far = n[CLASS_WORDS:learnt] + 1.0
+    # Add-one mass of the words without a class, with one for all unknown words, and of those not in the tree.
+    rare = float(total - head.sum() + max(0, distinct - CLASS_WORDS) + 1)
+    unlearnt = rare - far.sum()
+    known_words = CLASS_WORDS + len(far)
+    weights, tree = train_network(training, vocabulary, network.start_weights(head, rare), np.append(unlearnt, far))
 
     def work():
         def score(texts: pa.Array) -> dict:
@@ -128,15 +151,15 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             for t in found:
                 rank, count = vocabulary.find(t)
                 log = np.log10(count + 1.0)
-                ids.append(_network_ids(rank))
+                ids.append(_network_ids(rank, known_words))
                 known.append(int((count > 0).sum()))
                 logs.append(log.sum())
-                outside = rank >= NETWORK_WORDS
-                rare_logs.append(log[outside].sum() - outside.sum() * np.log10(rare))
+                outside = ids[-1] == CLASS_WORDS
+                rare_logs.append(log[outside].sum() - outside.sum() * np.log10(unlearnt))
                 rest.append(t[count == 0].view(np.int64))
             return {"n_tokens": np.array([len(t) for t in found], dtype=np.int64), "known": np.array(known, np.int64),
                     "logs": np.array(logs), "rest": pa.array(rest, pa.list_(pa.int64())),
-                    "model": network.score(weights, ids) / np.log(10) + np.array(rare_logs)}
+                    "model": network.score(weights, ids, tree) / np.log(10) + np.array(rare_logs)}
         return score
 
     fields = "n_tokens long, known long, logs double, model double, rest array<long>"

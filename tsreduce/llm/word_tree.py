@@ -1,0 +1,75 @@
+"""Vectors and chances of the many rarer words of a recurrent language model.
+
+The words are the leaves of a binary tree.  The chance of a word given the state
+is the product of the chances of the turns that lead to it, so its cost grows
+with the depth of the tree only.  Each word has a vector of its own for when it
+is read, and each fork one for when it is passed.  A step changes only the
+vectors that its words touch.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+RATE = 0.15
+SPREAD = 0.3
+
+
+def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ``keys``, which are sorted, and the sums of their rows of ``values``."""
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[starts], np.add.reduceat(values, starts)
+
+
+class WordTree:
+    """Leaves numbered from 0; at first each has its share of ``mass`` in every state."""
+
+    def __init__(self, mass: np.ndarray, states: int):
+        self.depth = (len(mass) - 1).bit_length()
+        size = 1 << self.depth
+        level = np.append(mass, np.zeros(size - len(mass))) + 1e-12
+        self.bias = np.zeros(size, dtype=np.float32)  # log-odds of a turn to the right; fork 1 is the root
+        while len(level) > 1:
+            left, right = level[::2], level[1::2]
+            self.bias[len(left):2 * len(left)] = np.log(right / left)
+            level = left + right
+        #: Vectors of words read (by leaf), then of forks.  The former differ from the start, and
+        #: equally in every tree of this size, so that vectors learnt apart can be averaged.
+        self.vectors = np.zeros((len(mass) + size, states), dtype=np.float32)
+        self.first_fork = len(mass)
+        self.vectors[:self.first_fork] = SPREAD * np.random.default_rng(13).standard_normal(
+            (self.first_fork, states), dtype=np.float32)
+        #: Sum of the squared gradients of each vector; 0 where nothing was learnt.
+        self.heat = np.zeros(len(self.vectors), dtype=np.float32)
+        self.gradients: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def log_chances(self, leaf: np.ndarray, h: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Log-chance of each leaf given its state, and the gradient of the loss by the state."""
+        order = np.argsort(leaf, kind="stable")
+        own, h = leaf[order], h[order]
+        logp, d_h = np.zeros(len(own), dtype=h.dtype), np.zeros_like(h)
+        for below in range(self.depth, 0, -1):
+            fork = (1 << (self.depth - below)) + (own >> below)
+            right = (own >> (below - 1)) & 1
+            vector = self.vectors[self.first_fork + fork]
+            odds = self.bias[fork] + np.einsum("ij,ij->i", vector, h)
+            missed = 0.5 + 0.5 * np.tanh(0.5 * np.where(right, -odds, odds))  # chance of the other turn
+            logp += np.log(np.maximum(1 - missed, 1e-30))
+            if learn:
+                off = np.where(right, -missed, missed)[:, None].astype(h.dtype)
+                d_h += off * vector
+                self.gradients.append(_summed(self.first_fork + fork, off * h))
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        return logp[back], d_h[back]
+
+    def read_gradient(self, leaf: np.ndarray, gradient: np.ndarray) -> None:
+        order = np.argsort(leaf, kind="stable")
+        self.gradients.append(_summed(leaf[order], gradient[order]))
+
+    def step(self) -> None:
+        """Moves the touched vectors against their gradients, less far the more each was moved before."""
+        for at, g in self.gradients:
+            self.heat[at] += np.einsum("ij,ij->i", g, g) / g.shape[1]
+            self.vectors[at] -= RATE * g / (np.sqrt(self.heat[at]) + 1e-6)[:, None]
+        self.gradients = []
