@@ -15,6 +15,11 @@ left is compared in full.  A first pass over a few shingles of each document
 proposes a spanning forest, not all pairs.  A second pass takes all shingles
 that documents of different components share, and proposes every remaining
 pair between such documents, so no link is missed.
+
+Documents that share a very common shingle are dealt out to lists of bounded
+length.  The first pass deals them out twice, independently, so that the groups
+found in one deal are joined up by the other.  The second pass brings each two
+documents of different components together in some list.
 """
 
 from __future__ import annotations
@@ -41,6 +46,8 @@ COMMON = 50
 FIRST_SHINGLES = 4
 #: Lists up to this length propose all their pairs at once.
 SHORT_LIST = 8
+#: Documents of one list that a task compares, about; longer lists are split.
+LIST_ROWS = 1 << 17
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -100,9 +107,12 @@ def _propose(n: np.ndarray, sketch: np.ndarray, root: np.ndarray, forest: bool,
     """Pairs of rows of one list that may link: a spanning forest, or all between different roots."""
     rest = np.arange(len(n))
     if not forest:
-        for i in range(len(n) - 1):
-            j = rest[i + 1:]
-            j = j[root[j] != root[i]]
+        _, own, sizes = np.unique(root, return_inverse=True, return_counts=True)
+        order = np.lexsort((own, sizes[own]))  # the largest component comes last and has nothing left to meet
+        last = np.append(np.flatnonzero(np.diff(own[order])) + 1, len(n))
+        ends = np.repeat(last, np.diff(last, prepend=0))
+        for i, end in zip(order[:last[-2] if len(last) > 1 else 0], ends):
+            j = order[end:]
             j = j[_may_link(n, sketch, i, j, percent)]
             yield np.full(len(j), i), j
         return
@@ -117,6 +127,35 @@ def _propose(n: np.ndarray, sketch: np.ndarray, root: np.ndarray, forest: bool,
         rest = rest[~near]
 
 
+def _split_lists(postings: DataFrame, forest: bool) -> tuple[DataFrame, bool]:
+    """``postings`` with long lists split under new tokens, and whether there were any."""
+    key = lambda kind, x, y: F.xxhash64("token", F.lit(kind), x.cast("long"), y.cast("long"))
+    part = lambda salt, parts: F.pmod(F.xxhash64("node", F.lit(salt)), F.col(parts))
+    each = lambda parts, name: F.transform(F.sequence(F.lit(1).cast("long"), F.col(parts)), name)
+    if forest:
+        long = (postings.groupBy("token").agg(F.count("*").alias("n")).where(F.col("n") > LIST_ROWS)
+                .select("token", F.ceil(F.col("n") / LIST_ROWS).alias("parts")))
+        lists = F.array(*(key(deal, part(deal, "parts"), F.lit(0)) for deal in (1, 2)))
+    else:
+        # Documents of the largest component need not meet each other, only all others.
+        long = (postings.groupBy("token", "root").agg(F.count("*").alias("n"))
+                .groupBy("token").agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("root", "n").alias("main"))
+                .where(F.col("n") > LIST_ROWS)
+                .select("token", "main", F.ceil(F.col("most") / LIST_ROWS).alias("mains"),
+                        F.greatest(F.ceil((F.col("n") - F.col("most")) / LIST_ROWS), F.lit(1)).alias("others")))
+        own = part(1, "others")
+        lists = F.when(F.col("root") == F.col("main"), each("others", lambda y: key(1, part(1, "mains"), y - 1))).otherwise(
+            F.concat(each("mains", lambda x: key(1, x - 1, own)),
+                     F.array_except(each("others", lambda y: key(2, F.least(own, y - 1), F.greatest(own, y - 1))),
+                                    F.array(key(2, own, own)))))
+    long = materialize(long)
+    if long.isEmpty():
+        return postings, False
+    return (postings.join(F.broadcast(long), "token", "left")
+            .withColumn("lists", F.when(F.col(long.columns[-1]).isNull(), F.array("token")).otherwise(lists))
+            .select(F.explode("lists").alias("token"), "node", "n_shingles", "sketch", "root")), True
+
+
 def _candidates(postings: DataFrame, forest: bool, percent: int) -> DataFrame:
     """Distinct pairs (a, b) of nodes that share a shingle in ``postings`` and may link."""
     def flush(token, node, n, sketch, root) -> tuple[np.ndarray, np.ndarray]:
@@ -271,14 +310,18 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int, id_col: str, tex
 
     first = used.where(F.col("at") < FIRST_SHINGLES).join(described, "node").withColumn("root", F.col("node"))
     # One proposal for each node is enough here: it joins the node to the smallest one it may link to.
+    # Where lists were split, a second one joins up the groups of both deals.
+    first, split = _split_lists(first, True)
+    chosen = F.array(F.min("a"), F.max("a")) if split else F.array(F.min("a"))
     forest = (_plausible(_candidates(first, True, percent), nodes, percent)
-              .groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
+              .groupBy("b").agg(F.array_distinct(chosen).alias("a")).select(F.explode("a").alias("a"), "b"))
     links = materialize(_verified(forest, nodes, texts, shingle_words, percent))
     roots = materialize(components(links))
     rooted = materialize(used.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     mixed = (rooted.groupBy("token").agg(F.min("root").alias("least"), F.max("root").alias("most"))
              .where("least <> most").select("token"))
     apart = rooted.join(materialize(mixed), "token").join(described, "node")
+    apart, _ = _split_lists(apart, False)
     rest = materialize(_plausible(_candidates(apart, False, percent), nodes, percent))
     # One link joins two components, so one pair of each two is tried before all that are left.
     for one_each in (True, False):
