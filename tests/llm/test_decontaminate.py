@@ -2,6 +2,7 @@ import hashlib
 import random
 import re
 
+from tsreduce.llm import decontaminate
 from tsreduce.llm.decontaminate import drop_contaminated, find_contamination
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -49,6 +50,18 @@ def test_matches_brute_force(spark):
         assert sorted(str(r.doc_id) for r in clean.collect()) == sorted(str(e[0]) for e in expected if not e[-1])
 
 
+def test_large_benchmark_is_searched_in_parts(spark, monkeypatch):
+    docs, items = tables(spark, ["one", "Two", "dré", "5"], 4)
+    monkeypatch.setattr(decontaminate, "MOST_BENCHMARK_BYTES", sum(len((t or "").encode()) for _, t in items) // 2)
+    d = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    b = spark.createDataFrame(items, "item_id long, text string")
+    expected = [(i, *brute(t, items, 4)) for i, t in docs]
+    assert sorted(str(tuple(r)) for r in find_contamination(d, b, 4).collect()) == sorted(map(str, expected))
+    clean = drop_contaminated(d, b, 4)
+    assert clean.columns == d.columns
+    assert sorted(str(r.doc_id) for r in clean.collect()) == sorted(str(e[0]) for e in expected if not e[-1])
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")

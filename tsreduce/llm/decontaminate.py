@@ -4,12 +4,14 @@ Test strings are windows of consecutive words of an item.  A table of word
 pairs tells how far ahead the next window could end at the earliest; pairs in
 no window let the search skip a whole stretch.  Where a window may end, its
 last pair selects a bucket of test strings, and these are compared word by
-word.  The search runs on whole batches of documents at once.
+word.  The search runs on whole batches of documents at once.  A benchmark too
+large for one task is searched in parts, whose findings are merged.
 """
 
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,10 +21,11 @@ from pyspark.sql import functions as F
 
 from tsreduce.llm.text_batches import map_texts, sealed
 from tsreduce.llm.words import NOT_ALPHANUMERIC, mix, word_codes
+from tsreduce.operators.joins import materialize
 
 TABLE_BITS = 18
 WINDOW = 10
-#: Benchmarks are small by nature; one beyond this is refused, not cut.
+#: Benchmark text that is searched for at once; larger benchmarks take several searches.
 MOST_BENCHMARK_BYTES = 64 << 20
 
 FIELDS = "n_words long, n_hit long, n_items long, items_sha256 string"
@@ -106,8 +109,8 @@ def build_patterns(items: list[tuple[str, str]], window: int = WINDOW) -> tuple[
     return [Patterns.build(np.concatenate(w), np.concatenate(o)) for w, o in found.values()], ids
 
 
-def search_texts(texts: pa.Array, patterns: list[Patterns], ids: list[str]) -> dict:
-    """The values of ``FIELDS`` for each text."""
+def _occurrences(texts: pa.Array, patterns: list[Patterns]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word bounds of each text, whether each word is hit, and the distinct (text, item) pairs."""
     codes, bounds = word_codes(texts, NOT_ALPHANUMERIC)
     text = np.repeat(np.arange(len(texts)), np.diff(bounds))
     cover = np.zeros(len(codes) + 1, dtype=np.int64)
@@ -121,8 +124,13 @@ def search_texts(texts: pa.Array, patterns: list[Patterns], ids: list[str]) -> d
         n = np.searchsorted(p.items[:, 0], window, side="right") - low
         which = np.arange(n.sum()) - np.repeat(n.cumsum() - n, n) + np.repeat(low, n)
         pairs.append(np.unique(np.column_stack([np.repeat(owner, n), p.items[which, 1]]), axis=0))
-    hit = np.concatenate([[0], np.cumsum(np.cumsum(cover[:-1]) > 0)])
-    pairs = np.unique(np.concatenate(pairs), axis=0)
+    return bounds, np.cumsum(cover[:-1]) > 0, np.unique(np.concatenate(pairs), axis=0)
+
+
+def search_texts(texts: pa.Array, patterns: list[Patterns], ids: list[str]) -> dict:
+    """The values of ``FIELDS`` for each text."""
+    bounds, covered, pairs = _occurrences(texts, patterns)
+    hit = np.concatenate([[0], np.cumsum(covered)])
     cuts = np.searchsorted(pairs[:, 0], np.arange(len(texts) + 1))
     digests = [hashlib.sha256(",".join(ids[i] for i in pairs[a:b, 1]).encode()).hexdigest()
                for a, b in zip(cuts[:-1], cuts[1:])]
@@ -130,20 +138,47 @@ def search_texts(texts: pa.Array, patterns: list[Patterns], ids: list[str]) -> d
             "n_items": np.diff(cuts), "items_sha256": digests}
 
 
+def _list_hits(texts: pa.Array, patterns: list[Patterns], ids: list[str]) -> dict:
+    """Positions of the words hit in each text, and the ids of the items found."""
+    bounds, covered, pairs = _occurrences(texts, patterns)
+    cuts = np.searchsorted(pairs[:, 0], np.arange(len(texts) + 1))
+    return {"words": pa.array([np.flatnonzero(covered[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.list_(pa.int64())),
+            "items": pa.array([[ids[i] for i in pairs[a:b, 1]] for a, b in zip(cuts[:-1], cuts[1:])],
+                              pa.list_(pa.string()))}
+
+
 def _search(docs: DataFrame, benchmark: DataFrame, window: int, text_col: str,
             keep: list[str]) -> DataFrame:
     test = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("id"),
                             F.coalesce("text", F.lit("")).alias("text"))
     size = test.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MOST_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; search it in parts of "
-                         f"{MOST_BENCHMARK_BYTES} bytes")
-    items = [(r.id, r.text) for r in test.distinct().collect()]
-
-    def work():
-        patterns, ids = build_patterns(items, window)
-        return lambda texts: search_texts(texts, patterns, ids)
-    return map_texts(docs, text_col, keep, FIELDS, work)
+
+    def search(rows: DataFrame, part: DataFrame, columns: list[str], fields: str, describe) -> DataFrame:
+        items = [(r.id, r.text) for r in part.distinct().collect()]
+
+        def work():
+            patterns, ids = build_patterns(items, window)
+            return lambda texts: describe(texts, patterns, ids)
+        return map_texts(rows, text_col, columns, fields, work)
+
+    if size <= MOST_BENCHMARK_BYTES:
+        return search(docs, test, keep, FIELDS, search_texts)
+    # Twice as many parts as needed, as items are dealt out by a hash.
+    parts = -(-2 * size // MOST_BENCHMARK_BYTES)
+    rows = materialize(docs.withColumn("found_row", F.monotonically_increasing_id()))
+    test = materialize(test.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(parts))))
+    hits = [materialize(search(rows, test.where(F.col("part") == i).select("id", "text"), ["found_row"],
+                               "words array<long>, items array<string>", _list_hits).where(F.size("items") > 0))
+            for i in range(parts)]
+    merged = reduce(DataFrame.unionByName, hits).groupBy("found_row").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("words")))).cast("long").alias("n_hit"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    counted = map_texts(rows, text_col, [*keep, "found_row"], "n_words long",
+                        lambda: lambda texts: {"n_words": np.diff(word_codes(texts, NOT_ALPHANUMERIC)[1])})
+    items = F.coalesce("items", F.array().cast("array<string>"))
+    return counted.join(merged, "found_row", "left").select(
+        *keep, "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"), F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
