@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tsreduce.llm.decontaminate import find_contamination
 from tsreduce.llm.exact_dedup import exact_groups
 from tsreduce.llm.language_model import score_texts
 from tsreduce.llm.line_dedup import drop_repeated_lines
+from tsreduce.llm.piece_codec import decode_ids, encode_texts
 from tsreduce.llm.quality import score_quality
 from tsreduce.llm.sharding import assign_shards
 from tsreduce.llm.shingle_join import near_duplicates
@@ -70,3 +72,11 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier line of any document."""
     return drop_repeated_lines(_table(spark, tables_dir, "documents"))
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids, end id included, and of the text they decode to."""
+    coded = decode_ids(encode_texts(_table(spark, tables_dir, "documents")))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
