@@ -42,7 +42,7 @@ def test_profile_matches_brute_force_across_slices(spark):
         rows.append(("dense", t, float("nan") if t % 1000 == 0 else 3.0))
     rows += [("dense", 10, 9.0), ("dense", 10, 9.5)]          # repeated timestamps
     pts = spark.createDataFrame([(s, t, v, T1) for s, t, v in rows], SCHEMAS["ts_points"])
-    got = profile.profile_series(pts, 4).toPandas()
+    got = profile.profile_series(pts).toPandas()
     want = _brute_profile(pd.DataFrame(rows, columns=["series_id", "ts_ms", "value"]))
     assert len(got) == len(want)
     for r in got.itertuples():

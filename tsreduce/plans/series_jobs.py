@@ -128,13 +128,12 @@ def read_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.read_metadata(Tables(spark, tables_dir).ts_meta)
 
 
-def backfill_into(store: Store, points: DataFrame, n_series_bound: int | None = None
-                  ) -> DataFrame:
+def backfill_into(store: Store, points: DataFrame) -> DataFrame:
     """Write profile values for grid keys a series lacks; return the written keys.
 
     ``store`` must carry the base tables so current metadata includes them.
     """
-    prof = profile.profile_series(points, n_series_bound)
+    prof = profile.profile_series(points)
     grid = current.read_metadata(store.metadata_writes())
     j = prof.join(grid.select("series_id", *[F.col(c).alias(f"m_{c}") for c in
                                              ("start_ms", "end_ms", "period_ms", "n_points")]),

@@ -7,6 +7,7 @@ The PCA jobs are checked against NumPy in the tests instead.
 from __future__ import annotations
 
 from tsreduce.plans import datasets, diagnostics, serve_jobs, series_jobs
+from tsreduce.streaming import deliveries
 
 
 def reference_sql() -> dict[str, str]:
@@ -28,5 +29,6 @@ def reference_sql() -> dict[str, str]:
         "check_name_conflicts": series_jobs.CHECK_NAME_CONFLICTS_SQL,
         "resolve_func_ids": series_jobs.RESOLVE_FUNC_IDS_SQL,
         "find_reducible_series": diagnostics.FIND_REDUCIBLE_SERIES_SQL,
+        "stream_stop_restart": deliveries.DELIVERY_COUNTS_SQL,
         "validate_requests": serve_jobs.VALIDATE_REQUESTS_SQL,
     }
