@@ -13,8 +13,12 @@ A 1024-bit parity sketch of each set rules out most pairs without losing any:
 sketches never differ in more bits than the sets differ in shingles.  What is
 left is compared in full.  A first pass over a few shingles of each document
 proposes a spanning forest, not all pairs.  A second pass takes all shingles
-that documents of different components share, and proposes every remaining
-pair between such documents, so no link is missed.
+that documents of different components share.  It doesn't write out the pairs
+that may link, only a forest that joins them up, and then brings the documents
+of each tree together, with their full sets.  There every pair from different
+components is tried: first by the matches in their prefixes, then in full.
+Only links that join two components leave the task, so no more rows are
+written than there are documents, and no link is missed.
 
 Documents that share a very common shingle are dealt out to lists of bounded
 length.  The first pass deals them out twice, independently, so that the groups
@@ -48,6 +52,10 @@ FIRST_SHINGLES = 4
 SHORT_LIST = 8
 #: Documents of one list that a task compares, about; longer lists are split.
 LIST_ROWS = 1 << 17
+#: Shingles of full sets that a task compares, about.
+LIST_SHINGLES = 1 << 22
+#: Sets compared with one other at a time.
+SETS_AT_ONCE = 128
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -102,19 +110,33 @@ def _may_link(n: np.ndarray, sketch: np.ndarray, i, j, percent: int) -> np.ndarr
     return np.maximum(np.abs(n[i] - n[j]), apart) * (100 + percent) <= (100 - percent) * total
 
 
+def _between_roots(root: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row but those of the largest component, and the rows of other components that it has yet to meet."""
+    _, own, sizes = np.unique(root, return_inverse=True, return_counts=True)
+    order = np.lexsort((own, sizes[own]))  # the largest component comes last and has nothing left to meet
+    last = np.append(np.flatnonzero(np.diff(own[order])) + 1, len(root))
+    ends = np.repeat(last, np.diff(last, prepend=0))
+    for i, end in zip(order[:last[-2] if len(last) > 1 else 0], ends):
+        yield i, order[end:]
+
+
 def _propose(n: np.ndarray, sketch: np.ndarray, root: np.ndarray, forest: bool,
              percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of rows of one list that may link: a spanning forest, or all between different roots."""
+    """Pairs of rows of one list that may link, as a spanning forest.
+
+    With ``forest`` rows of the same root may be paired.  Otherwise the forest
+    joins up all pairs of different roots that may link, and nothing else.
+    """
     rest = np.arange(len(n))
     if not forest:
-        _, own, sizes = np.unique(root, return_inverse=True, return_counts=True)
-        order = np.lexsort((own, sizes[own]))  # the largest component comes last and has nothing left to meet
-        last = np.append(np.flatnonzero(np.diff(own[order])) + 1, len(n))
-        ends = np.repeat(last, np.diff(last, prepend=0))
-        for i, end in zip(order[:last[-2] if len(last) > 1 else 0], ends):
-            j = order[end:]
+        tree = rest.copy()
+        for i, j in _between_roots(root):
             j = j[_may_link(n, sketch, i, j, percent)]
-            yield np.full(len(j), i), j
+            trees, at = np.unique(tree[j], return_index=True)
+            new = trees != tree[i]
+            if new.any():
+                yield np.full(new.sum(), i), j[at[new]]
+                tree[np.isin(tree, trees)] = tree[i]
         return
     queue: list[int] = []
     while len(rest):
@@ -127,22 +149,28 @@ def _propose(n: np.ndarray, sketch: np.ndarray, root: np.ndarray, forest: bool,
         rest = rest[~near]
 
 
-def _split_lists(postings: DataFrame, forest: bool) -> tuple[DataFrame, bool]:
-    """``postings`` with long lists split under new tokens, and whether there were any."""
+def _split_lists(postings: DataFrame, forest: bool, weight: Column | None = None,
+                 limit: int | None = None) -> tuple[DataFrame, bool]:
+    """``postings`` with long lists split under new tokens, and whether there were any.
+
+    A list is long if its rows weigh more than ``limit``, by default one each and ``LIST_ROWS``.
+    """
+    size = F.sum(F.lit(1) if weight is None else weight).alias("n")
+    limit = limit or LIST_ROWS
     key = lambda kind, x, y: F.xxhash64("token", F.lit(kind), x.cast("long"), y.cast("long"))
     part = lambda salt, parts: F.pmod(F.xxhash64("node", F.lit(salt)), F.col(parts))
     each = lambda parts, name: F.transform(F.sequence(F.lit(1).cast("long"), F.col(parts)), name)
     if forest:
-        long = (postings.groupBy("token").agg(F.count("*").alias("n")).where(F.col("n") > LIST_ROWS)
-                .select("token", F.ceil(F.col("n") / LIST_ROWS).alias("parts")))
+        long = (postings.groupBy("token").agg(size).where(F.col("n") > limit)
+                .select("token", F.ceil(F.col("n") / limit).alias("parts")))
         lists = F.array(*(key(deal, part(deal, "parts"), F.lit(0)) for deal in (1, 2)))
     else:
         # Documents of the largest component need not meet each other, only all others.
-        long = (postings.groupBy("token", "root").agg(F.count("*").alias("n"))
+        long = (postings.groupBy("token", "root").agg(size)
                 .groupBy("token").agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("root", "n").alias("main"))
-                .where(F.col("n") > LIST_ROWS)
-                .select("token", "main", F.ceil(F.col("most") / LIST_ROWS).alias("mains"),
-                        F.greatest(F.ceil((F.col("n") - F.col("most")) / LIST_ROWS), F.lit(1)).alias("others")))
+                .where(F.col("n") > limit)
+                .select("token", "main", F.ceil(F.col("most") / limit).alias("mains"),
+                        F.greatest(F.ceil((F.col("n") - F.col("most")) / limit), F.lit(1)).alias("others")))
         own = part(1, "others")
         lists = F.when(F.col("root") == F.col("main"), each("others", lambda y: key(1, part(1, "mains"), y - 1))).otherwise(
             F.concat(each("mains", lambda x: key(1, x - 1, own)),
@@ -257,6 +285,76 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, p
             .select("a", "b", "a_set", "b_set", "a_matches", "b_matches").mapInArrow(run, "a long, b long"))
 
 
+def _shared(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many shingles of ``one`` each of the ``others`` has; none of them is empty."""
+    flat = np.concatenate(others)
+    hit = one[np.minimum(np.searchsorted(one, flat), len(one) - 1)] == flat
+    starts = np.cumsum([0, *map(len, others[:-1])])
+    return np.add.reduceat(hit, starts, dtype=np.int64)
+
+
+def _joining_links(sets: list[np.ndarray], matches: np.ndarray, sketch: np.ndarray, root: np.ndarray,
+                   percent: int) -> Iterator[tuple[int, int]]:
+    """Links between the sets that join different components, until none is left to find."""
+    n = np.array([len(s) for s in sets])
+    heads = [s[:shortest_prefix(len(s), percent) + m - 1] for s, m in zip(sets, matches)]
+    group = root.copy()
+    for i, rest in _between_roots(root):
+        rest = rest[group[rest] != group[i]]
+        rest = rest[_may_link(n, sketch, i, rest, percent)]
+        while len(rest):
+            j, rest = rest[:SETS_AT_ONCE], rest[SETS_AT_ONCE:]
+            j = j[_shared(heads[i], [heads[k] for k in j]) >= np.minimum(matches[i], matches[j])]
+            if len(j):
+                both = _shared(sets[i], [sets[k] for k in j])
+                j = j[100 * both >= percent * (n[i] + n[j] - both)]
+            for k in j:
+                if group[k] != group[i]:
+                    yield i, k
+                    group[group == group[k]] = group[i]
+            rest = rest[group[rest] != group[i]]
+
+
+def _links_in_trees(edges: DataFrame, roots: DataFrame, nodes: DataFrame, texts: DataFrame, size: int,
+                    percent: int) -> DataFrame:
+    """All links that matter between nodes that ``edges`` join up, from their full sets."""
+    trees = components(edges).withColumnRenamed("root", "token")
+    rows = (trees.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+            .join(nodes.select("node", "n_shingles", "sketch"), "node"))
+    lists, _ = _split_lists(materialize(rows), False, F.col("n_shingles"), LIST_SHINGLES)
+    wanted = materialize(lists.groupBy("node", "root").agg(F.collect_set("token").alias("lists"))
+                         .join(nodes.select("node", "text_key", "matches", "sketch"), "node"))
+    found = (texts.select("text", "text_key").join(broadcast_if_small(wanted, wanted.count() * 256), "text_key")
+             .dropDuplicates(["node"]))
+    full = map_texts(found, "text", ["node", "root", "matches", "sketch", "lists"], "shingles binary",
+                     lambda: lambda t: {"shingles": [s.tobytes() for s in _sets(t, size)]})
+    columns = ["token", "node", "root", "matches", "sketch", "shingles"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list] = [[] for _ in columns]
+
+        def links() -> pa.RecordBatch:
+            _, node, root, matches, sketch, shingles = held
+            sketches = np.frombuffer(b"".join(sketch), np.uint64).reshape(len(node), -1)
+            pairs = _joining_links([np.frombuffer(s, np.uint64) for s in shingles], np.array(matches), sketches,
+                                   np.array(root), percent)
+            pairs = [(node[i], node[j]) for i, j in pairs]
+            return pa.RecordBatch.from_arrays([pa.array([p[c] for p in pairs], pa.int64()) for c in (0, 1)], names=["a", "b"])
+
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if held[0] and held[0][-1] != row[0]:
+                    yield links()
+                    held = [[] for _ in columns]
+                for column, value in zip(held, row):
+                    column.append(value)
+        if held[0]:
+            yield links()
+
+    return (full.select(F.explode("lists").alias("token"), *columns[1:]).repartition("token")
+            .sortWithinPartitions("token", "node").mapInArrow(run, "a long, b long"))
+
+
 def _postings(nodes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """What each node is joined on, and how many matches each node asks for.
 
@@ -322,21 +420,10 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int, id_col: str, tex
              .where("least <> most").select("token"))
     apart = rooted.join(materialize(mixed), "token").join(described, "node")
     apart, _ = _split_lists(apart, False)
-    rest = materialize(_plausible(_candidates(apart, False, percent), nodes, percent))
-    # One link joins two components, so one pair of each two is tried before all that are left.
-    for one_each in (True, False):
-        root_of = lambda c: roots.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root"))
-        open_ = (rest.join(root_of("a"), "a", "left").join(root_of("b"), "b", "left")
-                 .withColumn("x", F.coalesce("a_root", "a")).withColumn("y", F.coalesce("b_root", "b"))
-                 .where("x <> y"))
-        if one_each:
-            open_ = (open_.groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
-                     .agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*"))
-        open_ = materialize(open_.select("a", "b"))
-        if open_.isEmpty():
-            break
-        links = materialize(links.unionByName(_verified(open_, nodes, texts, shingle_words, percent)))
-        roots = materialize(components(links))
+    edges = materialize(_candidates(apart, False, percent))
+    if not edges.isEmpty():
+        more = _links_in_trees(edges, roots, nodes, texts, shingle_words, percent)
+        roots = materialize(components(materialize(links.unionByName(more))))
     return (sets.select("doc_id", "row_key", "n_shingles", "node").join(roots, "node", "left")
             .select("doc_id", "row_key", "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")).alias("root")))
