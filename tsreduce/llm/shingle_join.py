@@ -15,8 +15,10 @@ left is compared in full.  A first pass over a few shingles of each document
 proposes a spanning forest, not all pairs.  A second pass takes all shingles
 that documents of different components share.  It doesn't write out the pairs
 that may link, only a forest that joins them up, and then brings the documents
-of each tree together, with their full sets.  There every pair from different
-components is tried: first by the matches in their prefixes, then in full.
+of each tree together: once with sketches that grow with the sets, which part
+long documents that the short sketches took for similar, and then with their
+full sets.  There every pair from different components is tried: first by the
+matches in their prefixes, then in full.
 Only links that join two components leave the task, so no more rows are
 written than there are documents, and no link is missed.
 
@@ -28,7 +30,7 @@ documents of different components together in some list.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,8 +54,9 @@ FIRST_SHINGLES = 4
 SHORT_LIST = 8
 #: Documents of one list that a task compares, about; longer lists are split.
 LIST_ROWS = 1 << 17
-#: Shingles of full sets that a task compares, about.
+#: Shingles that a task compares, about: as full sets, and as sketches that grow with the sets.
 LIST_SHINGLES = 1 << 22
+LIST_SKETCHED = 1 << 27
 #: Sets compared with one other at a time.
 SETS_AT_ONCE = 128
 
@@ -120,24 +123,28 @@ def _between_roots(root: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield i, order[end:]
 
 
+def _tree_edges(root: np.ndarray, may_link: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple]:
+    """Pairs of rows that join up all those of different roots that may link, and nothing else."""
+    tree = np.arange(len(root))
+    for i, j in _between_roots(root):
+        j = j[may_link(i, j)]
+        trees, at = np.unique(tree[j], return_index=True)
+        new = trees != tree[i]
+        if new.any():
+            yield np.full(new.sum(), i), j[at[new]]
+            tree[np.isin(tree, trees)] = tree[i]
+
+
 def _propose(n: np.ndarray, sketch: np.ndarray, root: np.ndarray, forest: bool,
              percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows of one list that may link, as a spanning forest.
 
-    With ``forest`` rows of the same root may be paired.  Otherwise the forest
-    joins up all pairs of different roots that may link, and nothing else.
+    With ``forest`` rows of the same root may be paired; otherwise see ``_tree_edges``.
     """
-    rest = np.arange(len(n))
     if not forest:
-        tree = rest.copy()
-        for i, j in _between_roots(root):
-            j = j[_may_link(n, sketch, i, j, percent)]
-            trees, at = np.unique(tree[j], return_index=True)
-            new = trees != tree[i]
-            if new.any():
-                yield np.full(new.sum(), i), j[at[new]]
-                tree[np.isin(tree, trees)] = tree[i]
+        yield from _tree_edges(root, lambda i, j: _may_link(n, sketch, i, j, percent))
         return
+    rest = np.arange(len(n))
     queue: list[int] = []
     while len(rest):
         if not queue:
@@ -315,44 +322,84 @@ def _joining_links(sets: list[np.ndarray], matches: np.ndarray, sketch: np.ndarr
             rest = rest[group[rest] != group[i]]
 
 
+def _wide_check(n: np.ndarray, wide: list[bytes], percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """``_may_link`` for sketches of different widths, each narrowed to that of the shorter one."""
+    width = np.array([len(w) for w in wide])
+    place = np.zeros(len(n), dtype=np.int64)
+    folded = {}
+    for w in np.unique(width):
+        # Sets that may link differ less than twofold in size, so their widths are at most one step apart.
+        rows = np.flatnonzero((width == w) | (width == 2 * w))
+        own = np.vstack([_folded(np.frombuffer(wide[r], np.uint8), w).view(np.uint64) for r in rows])
+        place[rows] = np.arange(len(rows))
+        folded[w] = place.copy(), own
+
+    def check(i: int, j: np.ndarray) -> np.ndarray:
+        total = n[i] + n[j]
+        keep = np.abs(n[i] - n[j]) * (100 + percent) <= (100 - percent) * total
+        common = np.minimum(width[i], width[j])
+        for w in np.unique(common[keep]):
+            at, own = folded[w]
+            near = np.flatnonzero(keep & (common == w) & (np.maximum(width[i], width[j]) <= 2 * w))
+            apart = np.bitwise_count(own[at[i]] ^ own[at[j[near]]]).sum(axis=-1, dtype=np.int64)
+            keep[near] = apart * (100 + percent) <= (100 - percent) * total[near]
+        return keep
+
+    return check
+
+
+def _in_lists(rows: DataFrame, columns: list[str], work: Callable[..., list[tuple[int, int]]]) -> DataFrame:
+    """Pairs (a, b) of nodes that ``work`` picks, as row numbers, from the ``columns`` of each list of ``rows``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token, node, held = None, [], [[] for _ in columns]
+
+        def pairs() -> pa.RecordBatch:
+            found = [(node[i], node[j]) for i, j in work(*held)] if len(node) > 1 else []
+            return pa.RecordBatch.from_arrays([pa.array([f[c] for f in found], pa.int64()) for c in (0, 1)], names=["a", "b"])
+
+        for batch in batches:
+            for own, number, *values in zip(*(c.to_pylist() for c in batch.columns)):
+                if own != token:
+                    yield pairs()
+                    token, node, held = own, [], [[] for _ in columns]
+                node.append(number)
+                for column, value in zip(held, values):
+                    column.append(value)
+        yield pairs()
+
+    return (rows.select("token", "node", *columns).repartition("token").sortWithinPartitions("token", "node")
+            .mapInArrow(run, "a long, b long"))
+
+
+def _listed(edges: DataFrame, roots: DataFrame, nodes: DataFrame, limit: int) -> DataFrame:
+    """(node, root, lists): the lists in which the nodes that ``edges`` join up meet those of other components."""
+    rows = (components(edges).withColumnRenamed("root", "token").join(roots, "node", "left")
+            .withColumn("root", F.coalesce("root", "node")).join(nodes.select("node", "n_shingles", "sketch"), "node"))
+    lists, _ = _split_lists(materialize(rows), False, F.col("n_shingles"), limit)
+    return lists.groupBy("node", "root").agg(F.collect_set("token").alias("lists"))
+
+
 def _links_in_trees(edges: DataFrame, roots: DataFrame, nodes: DataFrame, texts: DataFrame, size: int,
                     percent: int) -> DataFrame:
     """All links that matter between nodes that ``edges`` join up, from their full sets."""
-    trees = components(edges).withColumnRenamed("root", "token")
-    rows = (trees.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            .join(nodes.select("node", "n_shingles", "sketch"), "node"))
-    lists, _ = _split_lists(materialize(rows), False, F.col("n_shingles"), LIST_SHINGLES)
-    wanted = materialize(lists.groupBy("node", "root").agg(F.collect_set("token").alias("lists"))
+    def sketched(root: list, n: list, wide: list) -> list[tuple[int, int]]:
+        found = _tree_edges(np.array(root), _wide_check(np.array(n), wide, percent))
+        return [pair for i, j in found for pair in zip(i, j)]
+
+    def full(root: list, matches: list, sketch: list, shingles: list) -> list[tuple[int, int]]:
+        sketches = np.frombuffer(b"".join(sketch), np.uint64).reshape(len(root), -1)
+        return list(_joining_links([np.frombuffer(s, np.uint64) for s in shingles], np.array(matches), sketches,
+                                   np.array(root), percent))
+
+    wide = _listed(edges, roots, nodes, LIST_SKETCHED).join(nodes.select("node", "n_shingles", "wide"), "node")
+    near = materialize(_in_lists(wide.withColumn("token", F.explode("lists")), ["root", "n_shingles", "wide"], sketched))
+    wanted = materialize(_listed(near, roots, nodes, LIST_SHINGLES)
                          .join(nodes.select("node", "text_key", "matches", "sketch"), "node"))
     found = (texts.select("text", "text_key").join(broadcast_if_small(wanted, wanted.count() * 256), "text_key")
              .dropDuplicates(["node"]))
-    full = map_texts(found, "text", ["node", "root", "matches", "sketch", "lists"], "shingles binary",
+    sets = map_texts(found, "text", ["node", "root", "matches", "sketch", "lists"], "shingles binary",
                      lambda: lambda t: {"shingles": [s.tobytes() for s in _sets(t, size)]})
-    columns = ["token", "node", "root", "matches", "sketch", "shingles"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[list] = [[] for _ in columns]
-
-        def links() -> pa.RecordBatch:
-            _, node, root, matches, sketch, shingles = held
-            sketches = np.frombuffer(b"".join(sketch), np.uint64).reshape(len(node), -1)
-            pairs = _joining_links([np.frombuffer(s, np.uint64) for s in shingles], np.array(matches), sketches,
-                                   np.array(root), percent)
-            pairs = [(node[i], node[j]) for i, j in pairs]
-            return pa.RecordBatch.from_arrays([pa.array([p[c] for p in pairs], pa.int64()) for c in (0, 1)], names=["a", "b"])
-
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if held[0] and held[0][-1] != row[0]:
-                    yield links()
-                    held = [[] for _ in columns]
-                for column, value in zip(held, row):
-                    column.append(value)
-        if held[0]:
-            yield links()
-
-    return (full.select(F.explode("lists").alias("token"), *columns[1:]).repartition("token")
-            .sortWithinPartitions("token", "node").mapInArrow(run, "a long, b long"))
+    return _in_lists(sets.withColumn("token", F.explode("lists")), ["root", "matches", "sketch", "shingles"], full)
 
 
 def _postings(nodes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
