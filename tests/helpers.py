@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 
 import duckdb
 import pandas as pd
@@ -27,8 +28,8 @@ def _norm(v):
         return round(v, 9) + 0.0
     if hasattr(v, "item"):
         return _norm(v.item())
-    if isinstance(v, pd.Timestamp):
-        return v.value
+    if isinstance(v, date):
+        return pd.Timestamp(v).value
     return v
 
 
