@@ -45,6 +45,8 @@ from tsreduce.operators.joins import broadcast_if_small, materialize
 SHINGLE_WORDS = 3
 PERCENT = 90
 SKETCH_BITS = 1024
+#: Bits of the sketches that the second pass sends with every shared shingle.
+NARROW_BITS = 512
 #: Shingles a prefix may be extended by, and how many documents make a shingle common.
 MOST_EXTRA = 16
 COMMON = 50
@@ -98,6 +100,7 @@ def _describe(texts: pa.Array, size: int, percent: int) -> dict:
     heads = [s[:shortest_prefix(len(s), percent) + MOST_EXTRA].view(np.int64) for s in sets]
     return {"n_shingles": n, "node": node.view(np.int64), "prefix": heads,
             "sketch": [_folded(w, SKETCH_BITS // 8).tobytes() for w in wide],
+            "narrow": [_folded(w, NARROW_BITS // 8).tobytes() for w in wide],
             "wide": [w.tobytes() for w in wide]}
 
 
@@ -225,7 +228,7 @@ def _candidates(postings: DataFrame, forest: bool, percent: int) -> DataFrame:
                 continue
             raw = b"".join(batch.column("sketch").to_pylist())
             part = tuple(batch.column(c).to_numpy() for c in ("token", "node", "n_shingles"))
-            part += (np.frombuffer(raw, np.uint64).reshape(-1, SKETCH_BITS // 64),
+            part += (np.frombuffer(raw, np.uint64).reshape(batch.num_rows, -1),
                      batch.column("root").to_numpy())
             # The last list may go on in the next batch.
             cut = int(np.searchsorted(part[0], part[0][-1]))
@@ -441,13 +444,13 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int, id_col: str, tex
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"),
                         row_key(id_col, text_col).alias("row_key"))
     texts = texts.withColumn("text_key", F.xxhash64("text"))
-    fields = "n_shingles long, node long, prefix array<long>, sketch binary, wide binary"
+    fields = "n_shingles long, node long, prefix array<long>, sketch binary, narrow binary, wide binary"
     sets = materialize(map_texts(texts, "text", ["doc_id", "row_key", "text_key"], fields,
                                  lambda: lambda t: _describe(t, shingle_words, percent)))
     nodes = materialize(sets.where("n_shingles > 0").groupBy("node").agg(
         F.first("n_shingles").alias("n_shingles"), F.min("text_key").alias("text_key"),
         F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch"),
-        F.first("wide").alias("wide")))
+        F.first("narrow").alias("narrow"), F.first("wide").alias("wide")))
     used, matches = _postings(nodes, percent)
     nodes = nodes.join(matches, "node", "left").withColumn("matches", F.coalesce("matches", F.lit(1)))
     used = materialize(used)
@@ -465,7 +468,8 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int, id_col: str, tex
     rooted = materialize(used.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     mixed = (rooted.groupBy("token").agg(F.min("root").alias("least"), F.max("root").alias("most"))
              .where("least <> most").select("token"))
-    apart = rooted.join(materialize(mixed), "token").join(described, "node")
+    narrow = nodes.select("node", "n_shingles", F.col("narrow").alias("sketch"))
+    apart = rooted.join(materialize(mixed), "token").join(narrow, "node")
     apart, _ = _split_lists(apart, False)
     edges = materialize(_candidates(apart, False, percent))
     if not edges.isEmpty():
