@@ -191,7 +191,7 @@ def _split_lists(postings: DataFrame, forest: bool, weight: Column | None = None
         return postings, False
     return (postings.join(F.broadcast(long), "token", "left")
             .withColumn("lists", F.when(F.col(long.columns[-1]).isNull(), F.array("token")).otherwise(lists))
-            .select(F.explode("lists").alias("token"), "node", "n_shingles", "sketch", "root")), True
+            .withColumn("token", F.explode("lists")).select(*postings.columns)), True
 
 
 def _candidates(postings: DataFrame, forest: bool, percent: int) -> DataFrame:
@@ -468,10 +468,10 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int, id_col: str, tex
     rooted = materialize(used.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     mixed = (rooted.groupBy("token").agg(F.min("root").alias("least"), F.max("root").alias("most"))
              .where("least <> most").select("token"))
+    # Sketches join last: the lists are measured and split without them.
+    apart, _ = _split_lists(materialize(rooted.join(materialize(mixed), "token").select("token", "node", "root")), False)
     narrow = nodes.select("node", "n_shingles", F.col("narrow").alias("sketch"))
-    apart = rooted.join(materialize(mixed), "token").join(narrow, "node")
-    apart, _ = _split_lists(apart, False)
-    edges = materialize(_candidates(apart, False, percent))
+    edges = materialize(_candidates(apart.join(narrow, "node"), False, percent))
     if not edges.isEmpty():
         more = _links_in_trees(edges, roots, nodes, texts, shingle_words, percent)
         roots = materialize(components(materialize(links.unionByName(more))))
