@@ -5,29 +5,59 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tsreduce.llm import gated_network as network
 from tsreduce.llm.language_model import score_texts
-from tsreduce.llm.word_tree import WordTree
+from tsreduce.llm.words import word_codes
+
+
+def _model(seed):
+    """Weights away from their start, and short texts over few of the words."""
+    rng = np.random.default_rng(seed)
+    w = {k: (v + rng.normal(0, 0.2, v.shape)).astype(np.float64)
+         for k, v in network.start_weights(np.arange(float(network.WORDS), 0, -1)).items()}
+    ids = rng.choice([0, 1, 64, 65, 4000], 60)
+    ids[[9, 10, 39, 59]] = 7  # the end of a text
+    return w, network.Texts(ids, np.array([0, 10, 11, 40, 60]))
+
+
+def _slow_log_chances(w, texts):
+    """Each word by itself, straight from the formulas of the gated unit and the two softmaxes."""
+    out, s = [], network.STATES
+    sigmoid = lambda x: 1 / (1 + np.exp(-x))
+    softmax = lambda x: np.exp(x) / np.exp(x).sum()
+    for a, b in zip(texts.bounds[:-1], texts.bounds[1:]):
+        h, before = np.zeros(s), 7
+        for word in texts.ids[a:b]:
+            x, g = w["vector"][before] @ w["input"] + w["input_bias"], h @ w["state"]
+            r, z = sigmoid(x[:s] + g[:s]), sigmoid(x[s:2 * s] + g[s:2 * s])
+            h = z * h + (1 - z) * np.tanh(x[2 * s:] + r * g[2 * s:])
+            k, i = word % network.CLASSES, word // network.CLASSES
+            out.append(np.log(softmax(h @ w["class"] + w["class_bias"])[k])
+                       + np.log(softmax(w["word"][k] @ h + w["word_bias"][k])[i]))
+            before = word
+    return np.array(out)
+
+
+def test_log_chances_match_formulas():
+    w, texts = _model(1)
+    assert network.score(w, texts) == pytest.approx(_slow_log_chances(w, texts), rel=1e-4)
 
 
 def test_gradients_match_differences():
-    rng = np.random.default_rng(1)
-    w = {k: (v + rng.normal(0, 0.1, v.shape)).astype(np.float64)
-         for k, v in network.start_weights(np.arange(128.0, 0, -1), 9.0).items()}
-    ids = rng.integers(0, 129, (4, 6))
-    live = np.arange(6) < np.array([[2], [4], [6], [6]])
-    h, before = rng.normal(0, 1, (4, network.STATES)), np.full(4, 128)
-    loss = lambda: -network.run_window(w, h, before, ids, live, False)[1].sum(dtype=np.float64)
-    grad = network.run_window(w, h, before, ids, live, True)[2]
+    w, texts = _model(2)
+    own, part = next(network._windows(texts, np.array([0, 11, 40]), 90))
+    h = np.zeros((3, network.STATES))
+    grad = network.run_window(w, h, part, True)[2]
     for k, v in w.items():
         at = np.unravel_index(np.abs(grad[k]).argmax(), v.shape)
         keep = v[at]
-        v[at] = keep + 1e-3
-        up = loss()
-        v[at] = keep - 1e-3
-        assert grad[k][at] == pytest.approx((up - loss()) / 2e-3, rel=1e-2)
+        v[at] = keep + 1e-4
+        up = -_slow_log_chances(w, texts).sum()
+        v[at] = keep - 1e-4
+        assert grad[k][at] == pytest.approx((up + _slow_log_chances(w, texts).sum()) / 2e-4, rel=1e-3)
         v[at] = keep
 
 
@@ -51,39 +81,6 @@ def test_scores(spark):
     assert all(r.score < 0 for r in found)
 
 
-def test_tree_gradients_match_differences():
-    rng = np.random.default_rng(3)
-    w = {k: (v + rng.normal(0, 0.1, v.shape)).astype(np.float64)
-         for k, v in network.start_weights(np.arange(64.0, 0, -1), 50.0).items()}
-    tree = WordTree(np.arange(11.0, 0, -1), network.STATES)
-    tree.vectors = rng.normal(0, 0.3, tree.vectors.shape)
-    ids, live = rng.integers(60, 75, (5, 6)), np.ones((5, 6), dtype=bool)
-    h, before = rng.normal(0, 1, (5, network.STATES)), np.full(5, 70)
-    loss = lambda: -network.run_window(w, h, before, ids, live, False, tree)[1].sum(dtype=np.float64)
-    dense = network.run_window(w, h, before, ids, live, True, tree)[2]
-    own = np.zeros_like(tree.vectors)
-    for at, g in tree.gradients:
-        own[at] += g
-    forks = slice(tree.first_fork, None)
-    for values, grad in ((tree.vectors[:tree.first_fork], own[:tree.first_fork]), (tree.vectors[forks], own[forks]),
-                         (w["state"], dense["state"]), (w["input"], dense["input"])):
-        at = np.unravel_index(np.abs(grad).argmax(), grad.shape)
-        keep = values[at]
-        values[at] = keep + 1e-3
-        up = loss()
-        values[at] = keep - 1e-3
-        assert grad[at] == pytest.approx((up - loss()) / 2e-3, rel=1e-2)
-        values[at] = keep
-
-
-def test_tree_chances_add_up():
-    tree = WordTree(np.arange(1.0, 12), network.STATES)
-    state = np.ones((11, network.STATES))
-    assert np.exp(tree.log_chances(np.arange(11), state, False)[0]) == pytest.approx(np.arange(1.0, 12) / 66, rel=1e-5)
-    tree.vectors = np.random.default_rng(4).normal(0, 0.3, tree.vectors.shape)
-    assert np.exp(tree.log_chances(np.arange(11), state, False)[0]).sum() == pytest.approx(1, rel=1e-5)
-
-
 def test_rarer_words_are_told_apart(spark):
     rng = random.Random(6)
     common = [f"all{i}" for i in range(520)]  # made-up words that say nothing about the others
@@ -97,3 +94,12 @@ def test_rarer_words_are_told_apart(spark):
 
 def test_empty_table(spark):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_long_words_have_their_own_codes():
+    turn = str.maketrans("ab", "ba")
+    word = "a"
+    while len(word) < 1024:  # a pattern that many hashes of whole words can't tell from its opposite
+        word += word.translate(turn)
+    codes, bounds = word_codes(pa.array([f" {word}  {word.translate(turn)}", "", f"x{word} x {word.upper()}"]))
+    assert len(set(codes.tolist())) == 4 and codes[0] == codes[4] and bounds.tolist() == [0, 2, 2, 5]

@@ -1,179 +1,202 @@
 """A small gated recurrent language model in NumPy with a class-factored softmax.
 
 The chance of a word is the chance of its class given the state, times the
-chance of the word within its class given the state.  Words are numbered by
-frequency, and ``IN_CLASS`` neighbours share a class.  The last class stands
-for all rarer words, which a ``WordTree`` tells apart.
+chance of the word within its class given the state.  The model has a fixed
+number of words, ``WORDS``; what they stand for is up to the caller.
+
+Texts lie end to end in one array and are read in lanes.  The state is carried
+on from window to window and starts anew with each text.  Products are kept
+small, so that each runs on the one core of its task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-from tsreduce.llm.word_tree import WordTree
-
 STATES = 16
-IN_CLASS = 32
-#: Words over which errors are passed back; states are carried on from window to window.
+CLASSES = 64
+IN_CLASS = 64
+WORDS = CLASSES * IN_CLASS
+#: Words over which errors are passed back.
 WINDOW = 16
+#: Parts of the texts read side by side.
 LANES = 256
+#: Words of one class whose chances are worked out in one product.
+BLOCK = 32
 
 Weights = dict[str, np.ndarray]
 
 
-def start_weights(counts: np.ndarray, rare: float) -> Weights:
-    """A model that gives each word its frequency, whatever the state; ``rare`` counts all other words."""
+class Texts(NamedTuple):
+    ids: np.ndarray     # numbers of the words of all texts in order; each text ends with the same word
+    bounds: np.ndarray  # words of text i: ids[bounds[i]:bounds[i + 1]]
+
+
+class Window(NamedTuple):
+    """Words by step and lane."""
+    at: np.ndarray      # place in the texts
+    ids: np.ndarray
+    before: np.ndarray  # the word ahead of each
+    fresh: np.ndarray   # whether a text starts here
+    live: np.ndarray    # False: past the end of the lane
+
+
+def start_weights(mass: np.ndarray) -> Weights:
+    """A model that gives each of ``WORDS`` words its share of ``mass`` in every state."""
     rng = np.random.default_rng(11)
-    words, classes = len(counts), len(counts) // IN_CLASS
-    mass = np.append(counts.reshape(classes, IN_CLASS).sum(axis=1), rare) + 1.0
-    made = {"input": rng.normal(0, 0.3, (words + 1, 3 * STATES)), "state": rng.normal(0, 0.3, (STATES, 3 * STATES)),
-            "class": np.zeros((STATES, classes + 1)), "class_bias": np.log(mass / mass.sum()),
-            "word": np.zeros((words, STATES)), "word_bias": np.log((counts + 1.0) / (counts.sum() + words))}
+    mass = mass.reshape(IN_CLASS, CLASSES).T + 1.0  # word i: class i % CLASSES
+    of_class = mass.sum(axis=1)
+    made = {"vector": rng.normal(0, 0.5, (WORDS, STATES)), "input": rng.normal(0, 0.3, (STATES, 3 * STATES)),
+            "input_bias": np.zeros(3 * STATES), "state": rng.normal(0, 0.3, (STATES, 3 * STATES)),
+            "class": np.zeros((STATES, CLASSES)), "class_bias": np.log(of_class / of_class.sum()),
+            "word": np.zeros((CLASSES, IN_CLASS, STATES)), "word_bias": np.log(mass / of_class[:, None])}
     return {k: v.astype(np.float32) for k, v in made.items()}
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
     """Chances from logits, which stay small here: biases begin as log-chances and states lie within 1."""
     np.exp(x, out=x)
-    x /= x.sum(axis=1, keepdims=True)
+    x /= x.sum(axis=-1, keepdims=True)
     return x
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
-
-
-def run_window(w: Weights, h: np.ndarray, before: np.ndarray, ids: np.ndarray, live: np.ndarray,
-               learn: bool, tree: WordTree | None = None) -> tuple[np.ndarray, np.ndarray, Weights]:
-    """New states, log-chance of each of ``ids`` [lane, step], and gradients if asked for.
+def _word_chances(w: Weights, h: np.ndarray, target: np.ndarray, grad: Weights | None) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log-chance of each word given its state, and the gradient of the loss by the state.
 
-    ``before`` is the word ahead of the window in each lane, and ``live`` marks real words.
-    Ids from the last row of the input weights on are the leaves of ``tree``, which
-    keeps the gradients of its own vectors.
+    Words are laid out in blocks of one class each.
     """
-    steps, s, rare = ids.shape[1], STATES, len(w["input"]) - 1
-    words = np.concatenate([before[:, None], ids[:, :-1]], axis=1)
-    x = np.minimum(words, rare)
-    trace, states = [], []
-    for t in range(steps):
-        a, g = w["input"][x[:, t]], h @ w["state"]
-        if tree:
-            far = np.flatnonzero(words[:, t] >= rare)
-            a[far, 2 * s:] += tree.vectors[words[far, t] - rare]
-        gates = _sigmoid(a[:, :2 * s] + g[:, :2 * s])
+    group, place = target % CLASSES, target // CLASSES
+    order = np.argsort(group, kind="stable")
+    counts = np.bincount(group, minlength=CLASSES)
+    blocks = -(-counts // BLOCK)
+    own = np.repeat(np.arange(CLASSES), blocks)
+    at = np.arange(len(order)) + np.repeat((np.cumsum(blocks) - blocks) * BLOCK - np.cumsum(counts) + counts, counts)
+    x = np.zeros((len(own) * BLOCK, STATES), dtype=h.dtype)
+    x[at] = h[order]
+    x = x.reshape(-1, BLOCK, STATES)
+    words = w["word"][own]
+    p = _softmax(x @ w["class"] + w["class_bias"])
+    q = _softmax(x @ words.transpose(0, 2, 1) + w["word_bias"][own][:, None])
+    flat_p, flat_q = p.reshape(-1, CLASSES), q.reshape(-1, IN_CLASS)
+    group, place = group[order], place[order]
+    logp = np.empty(len(order), dtype=h.dtype)
+    logp[order] = np.log(flat_p[at, group] * flat_q[at, place] + 1e-30)
+    if grad is None:
+        return logp, None
+    flat_p[at, group] -= 1
+    flat_q[at, place] -= 1
+    empty = np.ones(len(flat_p), dtype=bool)
+    empty[at] = False
+    flat_p[empty], flat_q[empty] = 0, 0
+    across = x.transpose(0, 2, 1)
+    grad["class"], grad["class_bias"] = (across @ p).sum(axis=0), flat_p.sum(axis=0)
+    d_words, d_bias, last = q.transpose(0, 2, 1) @ x, q.sum(axis=1), np.cumsum(blocks)
+    for k in range(blocks.max()):  # the k-th last block of each class that has so many
+        met = np.flatnonzero(blocks > k)
+        grad["word"][met] += d_words[last[met] - 1 - k]
+        grad["word_bias"][met] += d_bias[last[met] - 1 - k]
+    d_h = np.empty_like(h)
+    d_h[order] = (p @ w["class"].T + q @ words).reshape(-1, STATES)[at]
+    return logp, d_h
+
+
+def run_window(w: Weights, h: np.ndarray, part: Window, learn: bool) -> tuple[np.ndarray, np.ndarray, Weights | None]:
+    """New states, log-chances of the live words in order, and gradients if asked for."""
+    s = STATES
+    vectors = w["vector"][part.before]
+    read = vectors @ w["input"] + w["input_bias"]
+    carried = (~part.fresh).astype(h.dtype)[..., None]
+    trace, states = [], np.empty((*part.ids.shape, s), dtype=h.dtype)
+    for t, a in enumerate(read):
+        h = h * carried[t]
+        g = h @ w["state"]
+        gates = 0.5 + 0.5 * np.tanh(0.5 * (a[:, :2 * s] + g[:, :2 * s]))
         r, z = gates[:, :s], gates[:, s:]
         c = np.tanh(a[:, 2 * s:] + r * g[:, 2 * s:])
-        trace.append((h, r, z, c, g[:, 2 * s:]))
-        h = z * h + (1 - z) * c
-        states.append(h)
-    all_h = np.stack(states, axis=1)
-    lane, step = np.nonzero(live)
-    out_h, target = all_h[lane, step], ids[lane, step]
-    group = np.minimum(target // IN_CLASS, w["class"].shape[1] - 1)
-    p = _softmax(out_h @ w["class"] + w["class_bias"])
-    row = np.arange(len(target))
-    logp = np.log(p[row, group])
-    grad = {k: np.zeros_like(v) for k, v in w.items()} if learn else {}
-    if learn:
-        p[row, group] -= 1
-        grad["class"], grad["class_bias"] = out_h.T @ p, p.sum(axis=0)
-        d_out = p @ w["class"].T
-    order = np.argsort(group, kind="stable")
-    cuts = np.searchsorted(group[order], np.arange(w["class"].shape[1]))
-    for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-        if a < b:
-            at, own = order[a:b], slice(k * IN_CLASS, (k + 1) * IN_CLASS)
-            q = _softmax(out_h[at] @ w["word"][own].T + w["word_bias"][own])
-            inside = target[at] - k * IN_CLASS
-            logp[at] += np.log(q[np.arange(b - a), inside])
-            if learn:
-                q[np.arange(b - a), inside] -= 1
-                grad["word"][own], grad["word_bias"][own] = q.T @ out_h[at], q.sum(axis=0)
-                d_out[at] += q @ w["word"][own]
-    far = np.flatnonzero(target >= rare)
-    if tree and len(far):
-        inside, d_far = tree.log_chances(target[far] - rare, out_h[far], learn)
-        logp[far] += inside
         if learn:
-            d_out[far] += d_far
-    scores = np.zeros(ids.shape, dtype=np.float32)
-    scores[lane, step] = logp
+            trace.append((h, r, z, c, g[:, 2 * s:]))
+        h = c + z * (h - c)
+        states[t] = h
+    grad = {k: np.zeros_like(v) for k, v in w.items()} if learn else None
+    scores, d_out = _word_chances(w, states[part.live], part.ids[part.live], grad)
     if learn:
-        d_all = np.zeros_like(all_h)
-        d_all[lane, step] = d_out
-        dh = np.zeros_like(h)
-        passed = np.empty((steps, len(ids), 3 * s), dtype=h.dtype)
-        for t in reversed(range(steps)):
+        d_all = np.zeros_like(states)
+        d_all[part.live] = d_out
+        dh, passed = np.zeros_like(h), np.empty_like(read)
+        for t in reversed(range(len(read))):
             prev, r, z, c, gc = trace[t]
-            dh = dh + d_all[:, t]
+            dh = dh + d_all[t]
             dc = dh * (1 - z) * (1 - c * c)
             da = passed[t]
             da[:, :s] = dc * gc * r * (1 - r)
             da[:, s:2 * s] = dh * (prev - c) * z * (1 - z)
             da[:, 2 * s:] = dc
-            dg = np.concatenate([da[:, :2 * s], dc * r], axis=1)
+            dg = da.copy()
+            dg[:, 2 * s:] *= r
             grad["state"] += prev.T @ dg
-            dh = dh * z + dg @ w["state"].T
-        read = x.T.ravel()
-        order = np.argsort(read, kind="stable")
-        starts = np.flatnonzero(np.diff(read[order], prepend=-1))
-        grad["input"][read[order][starts]] = np.add.reduceat(passed.reshape(-1, 3 * s)[order], starts)
-        far = np.flatnonzero(read == rare)
-        if tree and len(far):
-            tree.read_gradient(words.T.ravel()[far] - rare, passed.reshape(-1, 3 * s)[far, 2 * s:])
+            dh = (dh * z + dg @ w["state"].T) * carried[t]
+        grad["input"], grad["input_bias"] = (vectors.transpose(0, 2, 1) @ passed).sum(axis=0), passed.sum(axis=(0, 1))
+        cells = part.before[..., None] * s + np.arange(s)
+        grad["vector"] = np.bincount(cells.ravel(), (passed @ w["input"].T).ravel(), WORDS * s).reshape(-1, s).astype(h.dtype)
     return h, scores, grad
 
 
-def _lanes(texts: list[np.ndarray], start: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Batches of texts of similar length: their numbers, padded words, and which of them are real."""
-    order = np.argsort([len(t) for t in texts], kind="stable")
-    for a in range(0, len(order), LANES):
-        own = order[a:a + LANES]
-        n = np.array([len(texts[i]) for i in own])
-        live = np.arange(n.max()) < n[:, None]
-        ids = np.full(live.shape, start, dtype=np.int32)
-        ids[live] = np.concatenate([texts[i] for i in own])
-        yield own, ids, live
-
-
-def _windows(w: Weights, ids: np.ndarray, live: np.ndarray, learn: bool, tree: WordTree | None):
-    """Results of the windows of one batch; lanes leave once their text has ended."""
-    h = np.zeros((len(ids), STATES), dtype=np.float32)
-    before = np.full(len(ids), len(w["input"]) - 1)
-    for t in range(0, ids.shape[1], WINDOW):
-        first = int(np.argmax(live[:, t]))  # lanes are sorted by length
-        own = slice(first, None)
-        part = ids[own, t:t + WINDOW]
-        h_new, scores, grad = run_window(w, h[own], before[own], part, live[own, t:t + WINDOW], learn, tree)
-        h[own], before[own] = h_new, part[:, -1]
-        yield own, scores, grad, live[own, t:t + WINDOW].sum()
-
-
-def score(w: Weights, texts: list[np.ndarray], tree: WordTree | None = None) -> np.ndarray:
-    """Natural log-probability of each text, every word of it included."""
-    out = np.zeros(len(texts))
-    for own, ids, live in _lanes(texts, len(w["input"]) - 1):
-        for part, scores, _, _ in _windows(w, ids, live, False, tree):
-            out[own[part]] += scores.sum(axis=1, dtype=np.float64)
+def _windows(texts: Texts, starts: np.ndarray, words: int) -> Iterator[tuple[np.ndarray, Window]]:
+    """Windows over the lanes that begin at ``starts``, and the numbers of the lanes still going on.
+
+    Each has ``WINDOW`` steps, or more where that takes no more than ``words`` words.
+    """
+    ids, total = texts.ids, len(texts.ids)
+    first = np.zeros(total, dtype=bool)
+    first[texts.bounds[:-1]] = True
+    length = np.diff(starts, append=total)
+    t = 0
+    while len(own := np.flatnonzero(length > t)):
+        steps = min(max(WINDOW, words // len(own)), int(length.max()) - t)
+        step = t + np.arange(steps)[:, None]
+        live = step < length[own]
+        at = np.where(live, starts[own] + step, 0)
+        yield own, Window(at, ids[at], ids[at - 1], first[at], live)
+        t += steps
+
+
+def score(w: Weights, texts: Texts) -> np.ndarray:
+    """Natural log-probability of each word, given all words before it in its text."""
+    out = np.zeros(len(texts.ids), dtype=np.float32)
+    if not len(out):
+        return out
+    even = np.arange(0, len(out), -(-len(out) // LANES))
+    starts = np.unique(texts.bounds[np.searchsorted(texts.bounds[:-1], even, side="right") - 1])
+    h = np.zeros((len(starts), STATES), dtype=np.float32)
+    for own, part in _windows(texts, starts, LANES * WINDOW):
+        h[own], scores, _ = run_window(w, h[own], part, False)
+        out[part.at[part.live]] = scores
     return out
 
 
-def train(w: Weights, texts: list[np.ndarray], tree: WordTree | None = None, rate: float = 0.02) -> None:
-    """One pass over ``texts`` with truncated backpropagation; changes ``w`` (Adam steps) and ``tree`` in place."""
+def train(w: Weights, batches: Iterable[Texts], rate: float = 0.03) -> int:
+    """One pass over all texts with truncated backpropagation (Adam steps); changes ``w`` and returns the number of words.
+
+    Lanes have equal lengths, so a long text may be learnt from in several parts.
+    """
     mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-    batches = list(_lanes(texts, len(w["input"]) - 1))
-    step = 0
-    for i in np.random.default_rng(5).permutation(len(batches)):
-        _, ids, live = batches[i]
-        for _, _, grad, n in _windows(w, ids, live, True, tree):
+    step = read = 0
+    for texts in batches:
+        if not len(texts.ids):
+            continue
+        starts = np.arange(0, len(texts.ids), max(WINDOW, -(-len(texts.ids) // LANES)))
+        h = np.zeros((len(starts), STATES), dtype=np.float32)
+        for own, part in _windows(texts, starts, 0):
+            h[own], scores, grad = run_window(w, h[own], part, True)
             step += 1
-            pace = rate * min(1.0, n / 1000) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+            read += len(scores)
+            pace = rate * min(1.0, len(scores) / 1000) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
             for k, g in grad.items():
-                g /= n
+                g /= len(scores)
                 mean[k] += 0.1 * (g - mean[k])
                 square[k] += 0.001 * (g * g - square[k])
                 w[k] -= pace * mean[k] / (np.sqrt(square[k]) + 1e-6)
-            if tree:
-                tree.step()
+    return read

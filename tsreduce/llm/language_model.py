@@ -2,11 +2,12 @@
 
 Word counts cover every training text.  The network is trained on every
 training text too: each task starts from the same weights and passes over its
-own texts, and the results are averaged by the number of words.  The network
-tells apart all words that occur often enough to learn from, so it grows with
-the texts.  Only the chances of words hardly ever seen follow their counts.
-Counts of very rare words are joined to the texts, so no task needs the whole
-vocabulary.
+own texts, and the results are averaged by the number of words.
+
+The network has a fixed number of places, so its size does not depend on the
+texts.  Frequent words have places of their own.  Rarer ones share the other
+places by hash, and divide the chance of a place by their counts.  Counts of very
+rare words are joined to the texts, so no task needs the whole vocabulary.
 """
 
 from __future__ import annotations
@@ -22,38 +23,35 @@ from pyspark.sql import functions as F
 from tsreduce.llm import gated_network as network
 from tsreduce.llm.labelled import in_fold
 from tsreduce.llm.text_batches import map_texts, pieces
-from tsreduce.llm.word_tree import WordTree
-from tsreduce.llm.words import word_codes
+from tsreduce.llm.words import sums_by_text, word_codes
 from tsreduce.operators.joins import materialize
 
 FOLDS, HELD_OUT = 7, 2
-#: Words with classes of their own; the tree holds all others that occur at least ``LEARNT_FROM`` times.
-CLASS_WORDS = 512
-LEARNT_FROM = 16
-#: Words whose counts are sent to every task, or more if the network knows more.
+#: Places of the network that rarer words share; all others belong to one frequent word each.
+SHARED = 1024
+OWN = network.WORDS - SHARED
+#: Words whose counts are sent to every task.
 SENT_WORDS = 1 << 18
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 END = np.uint64(0x454E44)
 
 
-def tokens(texts: pa.Array) -> list[np.ndarray]:
-    """Codes of the words of each text, and one end."""
-    out = []
+def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the words of all texts, with an end after each text, and where each text begins and the last ends."""
+    found, ends = [np.empty(0, np.uint64)], [np.zeros(1, np.int64)]
     for a, b in pieces(texts):
         codes, bounds = word_codes(texts.slice(a, b - a))
-        codes = np.insert(codes, bounds[1:], END)
-        bounds = bounds + np.arange(len(bounds))
-        out += [codes[i:j] for i, j in zip(bounds[:-1], bounds[1:])]
-    return out
+        found.append(np.insert(codes, bounds[1:], END))
+        ends.append(ends[-1][-1] + bounds[1:] + np.arange(1, len(bounds)))
+    return np.concatenate(found), np.concatenate(ends)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """(word, n) over all rows of ``texts``; each batch is summed up before the shuffle."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                word, n = np.unique(np.concatenate(tokens(pc.fill_null(batch.column(0), ""))), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], names=["word", "n"])
+            word, n = np.unique(tokens(pc.fill_null(batch.column(0), ""))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], names=["word", "n"])
     return texts.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
@@ -65,59 +63,44 @@ class Vocabulary:
         self.words, self.counts, self.rank = words[rank], counts[rank], rank
 
     def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rank by frequency and count of each code; a count of 0 means not among these words."""
+        """Place in the network and count of each code; a count of 0 means not among these words."""
         at = np.minimum(np.searchsorted(self.words, codes), len(self.words) - 1)
         known = self.words[at] == codes
-        return np.where(known, self.rank[at], len(self.words)), np.where(known, self.counts[at], 0)
-
-
-def _network_ids(rank: np.ndarray, known: int) -> np.ndarray:
-    """Numbers in the network, which knows the first ``known`` words; CLASS_WORDS stands for all others."""
-    return np.where(rank < CLASS_WORDS, rank, np.where(rank < known, rank + 1, CLASS_WORDS)).astype(np.int32)
-
+        shared = OWN + (codes & np.uint64(SHARED - 1)).astype(np.int64)
+        return np.where(known & (self.rank[at] < OWN), self.rank[at], shared), np.where(known, self.counts[at], 0)
 
-def train_network(texts: DataFrame, vocabulary: Vocabulary, start: network.Weights,
-                  mass: np.ndarray) -> tuple[network.Weights, WordTree]:
-    """Weights averaged over passes that each start from ``start``; together they see all ``texts``.
 
-    ``mass`` has the counts of the leaves of the tree.  Its vectors are averaged over
-    the passes that met them.
-    """
+def train_network(texts: DataFrame, vocabulary: Vocabulary, start: network.Weights) -> network.Weights:
+    """Weights averaged over passes that each start from ``start``; together they see all ``texts``."""
     size, width = sum(v.size for v in start.values()), network.STATES
-    rows, known = -(-size // width), CLASS_WORDS + len(mass) - 1
     columns = [f"v{i}" for i in range(width)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        w, tree, n = {k: v.copy() for k, v in start.items()}, WordTree(mass, width), 0
-        for batch in batches:
-            column = pc.fill_null(batch.column(0), "")
-            for a, b in pieces(column, BATCH_BYTES):
-                ids = [_network_ids(vocabulary.find(t)[0], known) for t in tokens(column.slice(a, b - a))]
-                network.train(w, ids, tree)
-                n += sum(map(len, ids))
-        if n:
-            flat = np.zeros(rows * width, dtype=np.float32)
+        def read() -> Iterator[network.Texts]:
+            for batch in batches:
+                column = pc.fill_null(batch.column(0), "")
+                for a, b in pieces(column, BATCH_BYTES):
+                    codes, bounds = tokens(column.slice(a, b - a))
+                    yield network.Texts(vocabulary.find(codes)[0], bounds)
+        w = {k: v.copy() for k, v in start.items()}
+        if n := network.train(w, read()):
+            flat = np.zeros(-(-size // width) * width)
             flat[:size] = np.concatenate([v.ravel() for v in w.values()])
-            met = np.flatnonzero(tree.heat)
-            for at, share, values in ((np.arange(rows), np.full(rows, n, np.float64), flat.reshape(rows, width)),
-                                      (rows + met, tree.heat[met].astype(np.float64), tree.vectors[met])):
-                yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(share), *map(pa.array, (values * share[:, None]).T)],
-                                                 names=["at", "share", *columns])
-
-    found = (texts.mapInArrow(run, ", ".join(["at long", "share double", *(f"{c} double" for c in columns)]))
-             .groupBy("at").agg(*((F.sum(c) / F.sum("share")).cast("float").alias(c) for c in columns)).toPandas())
-    tree = WordTree(mass, width)
+            values = flat.reshape(-1, width) * n
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(np.full(len(values), n)),
+                                              *map(pa.array, values.T)], names=["at", "n", *columns])
+
+    found = (texts.mapInArrow(run, ", ".join(["at long", "n long", *(f"{c} double" for c in columns)]))
+             .groupBy("at").agg(*((F.sum(c) / F.sum("n")).cast("float").alias(c) for c in columns)).toPandas())
     if found.empty:
-        return start, tree
-    values = np.concatenate([np.zeros((rows, width), dtype=np.float32), tree.vectors])
-    values[found["at"].to_numpy()] = found[columns].to_numpy()
-    tree.vectors = values[rows:]
-    cuts = np.cumsum([v.size for v in start.values()])
-    return {k: part.reshape(v.shape) for (k, v), part in zip(start.items(), np.split(values[:rows].ravel(), cuts))}, tree
+        return start
+    flat = found.sort_values("at")[columns].to_numpy().ravel()[:size]
+    cuts = np.cumsum([v.size for v in start.values()])[:-1]
+    return {k: part.reshape(v.shape) for (k, v), part in zip(start.items(), np.split(flat, cuts))}
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row for each row of ``docs`` with log10-probabilities of its whole text.
+    """One row for each row of ``docs``, repeated ones too, with log10-probabilities of its whole text.
 
     Returns doc_id, held_out (not learnt from), n_tokens (words, lower-cased, and
     one end), n_known (tokens that occur in training texts), train_tokens,
@@ -128,38 +111,32 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                        in_fold(F.col(id_col), FOLDS, HELD_OUT).alias("held_out"))
     training = rows.where("not held_out").select("text")
     counts = materialize(count_words(training))
-    total, distinct, learnt = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"),
-                                         F.count_if(F.col("n") >= LEARNT_FROM)).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(max(SENT_WORDS, learnt)).toPandas()
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    top = counts.orderBy(F.desc("n"), "word").limit(SENT_WORDS).toPandas()
     words, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     if not len(words):  # nothing to learn from: every word is unknown
         words, n = np.array([END]), np.array([0])
     vocabulary = Vocabulary(words, n)
-    head = np.zeros(CLASS_WORDS)
-    head[:min(len(n), CLASS_WORDS)] = n[:CLASS_WORDS]
-    far = n[CLASS_WORDS:learnt] + 1.0
-    # Add-one mass of the words without a class, with one for all unknown words, and of those not in the tree.
-    rare = float(total - head.sum() + max(0, distinct - CLASS_WORDS) + 1)
-    unlearnt = rare - far.sum()
-    known_words = CLASS_WORDS + len(far)
-    weights, tree = train_network(training, vocabulary, network.start_weights(head, rare), np.append(unlearnt, far))
+    # Add-one mass of each place; in a shared one, all unknown words together count as one more.
+    mass = np.ones(network.WORDS)
+    mass[:min(len(n), OWN)] = n[:OWN]
+    for r in counts.groupBy(F.col("word").bitwiseAND(F.lit(SHARED - 1)).alias("place")).agg(F.sum(F.col("n") + 1).alias("n")).collect():
+        mass[OWN + r.place] += r.n
+    np.subtract.at(mass, OWN + (words[:OWN] & np.uint64(SHARED - 1)).astype(np.int64), n[:OWN] + (n[:OWN] > 0))
+    share = np.where(np.arange(network.WORDS) < OWN, 0, np.log10(np.maximum(mass, 1)))
+    weights = train_network(training, vocabulary, network.start_weights(mass))
 
     def work():
         def score(texts: pa.Array) -> dict:
-            found = tokens(texts)
-            ids, known, logs, rest, rare_logs = [], [], [], [], []
-            for t in found:
-                rank, count = vocabulary.find(t)
-                log = np.log10(count + 1.0)
-                ids.append(_network_ids(rank, known_words))
-                known.append(int((count > 0).sum()))
-                logs.append(log.sum())
-                outside = ids[-1] == CLASS_WORDS
-                rare_logs.append(log[outside].sum() - outside.sum() * np.log10(unlearnt))
-                rest.append(t[count == 0].view(np.int64))
-            return {"n_tokens": np.array([len(t) for t in found], dtype=np.int64), "known": np.array(known, np.int64),
-                    "logs": np.array(logs), "rest": pa.array(rest, pa.list_(pa.int64())),
-                    "model": network.score(weights, ids, tree) / np.log(10) + np.array(rare_logs)}
+            codes, bounds = tokens(texts)
+            place, count = vocabulary.find(codes)
+            logs, unsent = np.log10(count + 1.0), count == 0
+            model = network.score(weights, network.Texts(place, bounds)) / np.log(10)
+            model += np.where(place < OWN, 0, logs - share[place])
+            n_unsent = np.append(0, np.cumsum(unsent))[bounds]
+            return {"n_tokens": np.diff(bounds), "known": np.diff(bounds) - np.diff(n_unsent),
+                    "logs": sums_by_text(logs, bounds), "model": sums_by_text(model, bounds),
+                    "rest": pa.ListArray.from_arrays(pa.array(n_unsent, pa.int32()), pa.array(codes[unsent].view(np.int64)))}
         return score
 
     fields = "n_tokens long, known long, logs double, model double, rest array<long>"

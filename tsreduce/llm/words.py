@@ -34,13 +34,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0 to size-1 of the base and of its inverse, modulo 2**64."""
-    def run(base: int) -> np.ndarray:
-        out = np.full(size, base, dtype=np.uint64)
-        out[0] = 1
-        return np.cumprod(out, dtype=np.uint64)
-    return run(_BASE), run(pow(_BASE, -1, 2**64))
+def _factors(size: int) -> np.ndarray:
+    """An odd factor for each place in a word, as if drawn at random."""
+    return mix(np.arange(1, size + 1, dtype=np.uint64) * _U(_BASE)) | _U(1)
 
 
 @lru_cache(maxsize=4)
@@ -75,11 +71,14 @@ def word_codes(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     after[-1], after[:-1] = False, word[1:]
     starts = np.flatnonzero(word & (~before | edge[:-1]))
     ends = np.flatnonzero(word & (~after | edge[1:])) + 1
-    size = 1 << max(22, int(len(data)).bit_length())
-    up, down = _powers(size)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(values[data] * up[:len(data)], out=sums[1:])
-    codes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    lengths = ends - starts
+    first = np.cumsum(lengths) - lengths
+    letters = data[word]
+    place = np.arange(len(letters)) - np.repeat(first, lengths)
+    factors = _factors(1 << max(10, int(lengths.max(initial=0)).bit_length()))
+    sums = np.zeros(len(letters) + 1, dtype=np.uint64)
+    np.cumsum(values[letters] * factors[place], out=sums[1:])
+    codes = mix(sums[first + lengths] - sums[first] + lengths.astype(np.uint64))
     return Words(codes, np.searchsorted(starts, offsets))
 
 
