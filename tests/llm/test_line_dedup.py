@@ -35,3 +35,9 @@ def test_matches_brute_force(spark):
     assert len(found) == len(rows)
     assert all(r.n_lines - r.n_removed == len(r.text.split("\n")) for r in found if r.text)
     assert drop_repeated_lines(docs.limit(0)).collect() == []
+
+
+def test_one_document_of_very_many_equal_lines(spark):
+    docs = spark.createDataFrame([(1, "\n".join(["the same words again"] * 100_000)), (2, None)], "doc_id long, text string")
+    assert sorted(map(tuple, drop_repeated_lines(docs).collect())) == [(1, "the same words again", 100_000, 99_999),
+                                                                       (2, None, 0, 0)]

@@ -147,10 +147,10 @@ def drop_repeated_lines(docs: DataFrame, percent: int = PERCENT, id_col: str = "
     gone = materialize(similar.union(again).groupBy("key").agg(F.collect_set("at").alias("gone")))
     size = gone.agg(F.sum(F.size("gone") * 4 + 48)).first()[0] or 0
     none = F.array().cast("array<int>")
-    parts = F.split("text", "\n")
-    return (rows.join(broadcast_if_small(gone, size), "key", "left").withColumn("gone", F.coalesce("gone", none))
-            .select(F.col("id").alias("doc_id"),
-                    F.concat_ws("\n", F.filter(parts, lambda line, i: ~F.array_contains("gone", i))).alias("joined"),
-                    "text", F.coalesce(F.size(parts), F.lit(0)).alias("n_lines"), F.size("gone").alias("n_removed"))
-            .select("doc_id", F.when(F.col("text").isNotNull(), F.col("joined")).alias("text"),
-                    F.greatest("n_lines", F.lit(0)).alias("n_lines"), "n_removed"))
+    cut = (rows.withColumn("parts", F.split("text", "\n")).join(broadcast_if_small(gone, size), "key", "left")
+           .withColumn("gone", F.coalesce("gone", none))
+           .withColumn("kept", F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), "gone")))
+    return cut.select(F.col("id").alias("doc_id"),
+                      F.when(F.col("text").isNotNull(), F.concat_ws("\n", F.transform("kept", lambda i: F.get("parts", i))))
+                      .alias("text"),
+                      F.greatest(F.size("parts"), F.lit(0)).alias("n_lines"), F.size("gone").alias("n_removed"))
