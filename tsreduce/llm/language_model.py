@@ -55,6 +55,17 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _frequent(counts: DataFrame) -> DataFrame:
+    """The rows of ``counts`` above the lowest count that leaves at most ``SENT_WORDS`` of them."""
+    level = F.floor(F.log2("n") * 16).cast("int")
+    room, lowest = SENT_WORDS, 1 << 30
+    for r in sorted(counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).collect(), reverse=True):
+        if (room := room - r.words) < 0:
+            break
+        lowest = r.level
+    return counts.where(level >= lowest)
+
+
 class Vocabulary:
     """The most frequent words with their counts, looked up by code."""
 
@@ -65,7 +76,7 @@ class Vocabulary:
     def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place in the network and count of each code; a count of 0 means not among these words."""
         at = np.minimum(np.searchsorted(self.words, codes), len(self.words) - 1)
-        known = self.words[at] == codes
+        known = (self.words[at] == codes) & (self.counts[at] > 0)
         shared = OWN + (codes & np.uint64(SHARED - 1)).astype(np.int64)
         return np.where(known & (self.rank[at] < OWN), self.rank[at], shared), np.where(known, self.counts[at], 0)
 
@@ -112,7 +123,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     training = rows.where("not held_out").select("text")
     counts = materialize(count_words(training))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(SENT_WORDS).toPandas()
+    top = _frequent(counts).toPandas().sort_values(["n", "word"], ascending=[False, True])
     words, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     if not len(words):  # nothing to learn from: every word is unknown
         words, n = np.array([END]), np.array([0])
