@@ -31,3 +31,8 @@ def test_request_filter_reaches_the_scan(spark, data_root):
     t = Tables(spark, f"{data_root}/sf0.001")
     plan = _plan(t.pca_requests.where(F.col("request_id") == 1))
     assert "PushedFilters: [IsNotNull(request_id), EqualTo(request_id,1)]" in plan
+
+
+def test_time_bounds_reach_the_point_scan(spark, data_root):
+    plan = _plan(series_jobs.read_series(spark, f"{data_root}/sf0.01"))
+    assert "GreaterThanOrEqual(ts_ms," in plan and "LessThanOrEqual(ts_ms," in plan

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tsreduce.operators import checks, current, profile, requests
 from tsreduce.functions.columns import bad_value_reason
-from tsreduce.operators.joins import broadcast_if_small
+from tsreduce.operators.joins import broadcast_if_small, materialize
 from tsreduce.operators.matrix import dataset_members, member_cells
 from tsreduce.sources.store import META_SCHEMA, Store, fresh_dir
 from tsreduce.sources.tables import Tables
@@ -167,18 +167,27 @@ def backfill_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- datasets ----------------------------------------------------------------
 
 def read_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current points of every member, bounded by its dataset's pos-0 start and end dates."""
+    """Current points of every member, bounded by its dataset's pos-0 start and end dates.
+
+    The bounds are applied to the raw rows: the widest ones reach the file scan,
+    and each series' own ones drop rows before the current-row shuffle.  A key
+    lies inside or outside as a whole, so its current row stays the same.
+    """
     t = Tables(spark, tables_dir)
     n_members = t.ts_members.count()
     members = dataset_members(t.ts_members)
     grid = current.read_metadata(t.ts_meta)
-    bounds = (members.where(F.col("pos") == 0).join(grid, "series_id")
-              .where(F.col("start_ms").isNotNull() & F.col("end_ms").isNotNull())
-              .select(DS, F.col("start_ms").alias("lo"), F.col("end_ms").alias("hi")))
-    bounded = members.join(broadcast_if_small(bounds, n_members * 48), DS)
-    cells = member_cells(bounded.select(DS, "pos", "series_id"),
-                         current.current_points_of(t.ts_points, bounded, n_members), n_members)
-    return (cells.join(broadcast_if_small(bounds, n_members * 48), DS)
+    bounds = materialize(members.where(F.col("pos") == 0).join(grid, "series_id")
+                         .where(F.col("start_ms") <= F.col("end_ms"))
+                         .select(DS, F.col("start_ms").alias("lo"), F.col("end_ms").alias("hi")))
+    bounded = members.join(broadcast_if_small(bounds, n_members * 160), DS)
+    first, last = bounds.agg(F.min("lo"), F.max("hi")).first()
+    spans = bounded.groupBy("series_id").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    raw = (t.ts_points.where(F.col("ts_ms").between(first, last))
+           .join(broadcast_if_small(spans, n_members * 96), "series_id")
+           .where(F.col("ts_ms").between(F.col("lo"), F.col("hi"))))
+    cells = member_cells(bounded, current.current_points(raw), n_members)
+    return (cells.join(broadcast_if_small(bounds, n_members * 160), DS)
             .where(F.col("ts_ms").between(F.col("lo"), F.col("hi")))
             .select(DS, "pos", "series_id", "ts_ms", "value"))
 
