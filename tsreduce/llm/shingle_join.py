@@ -85,7 +85,10 @@ def _sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 
 
 def _describe(texts: pa.Array, size: int, percent: int) -> dict:
-    """Size, identity, prefix and parity sketches (one grows with the set) of each text's shingle set."""
+    """Size, identity, prefix and parity sketches of each text's shingle set.
+
+    ``wide`` grows with the set; it is null where it would equal ``sketch``.
+    """
     sets = _sets(texts, size)
     n = np.array([len(s) for s in sets], dtype=np.int64)
     codes = np.concatenate([*sets, np.empty(0, np.uint64)])
@@ -101,7 +104,7 @@ def _describe(texts: pa.Array, size: int, percent: int) -> dict:
     return {"n_shingles": n, "node": node.view(np.int64), "prefix": heads,
             "sketch": [_folded(w, SKETCH_BITS // 8).tobytes() for w in wide],
             "narrow": [_folded(w, NARROW_BITS // 8).tobytes() for w in wide],
-            "wide": [w.tobytes() for w in wide]}
+            "wide": [w.tobytes() if len(w) > SKETCH_BITS // 8 else None for w in wide]}
 
 
 def _folded(sketch: np.ndarray, size: int) -> np.ndarray:
@@ -452,7 +455,8 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int, id_col: str, tex
         F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch"),
         F.first("narrow").alias("narrow"), F.first("wide").alias("wide")))
     used, matches = _postings(nodes, percent)
-    nodes = nodes.join(matches, "node", "left").withColumn("matches", F.coalesce("matches", F.lit(1)))
+    nodes = (nodes.join(matches, "node", "left").withColumn("matches", F.coalesce("matches", F.lit(1)))
+             .withColumn("wide", F.coalesce("wide", "sketch")))
     used = materialize(used)
     described = nodes.select("node", "n_shingles", "sketch")
 
