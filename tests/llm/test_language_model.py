@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tsreduce.llm import gated_network as network
-from tsreduce.llm.language_model import score_texts
+from tsreduce.llm.language_model import Vocabulary, score_texts
 from tsreduce.llm.words import word_codes
 
 
@@ -103,3 +103,22 @@ def test_long_words_have_their_own_codes():
         word += word.translate(turn)
     codes, bounds = word_codes(pa.array([f" {word}  {word.translate(turn)}", "", f"x{word} x {word.upper()}"]))
     assert len(set(codes.tolist())) == 4 and codes[0] == codes[4] and bounds.tolist() == [0, 2, 2, 5]
+
+
+def test_training_changes_every_kind_of_weight_and_raises_the_chance_of_the_texts():
+    texts = network.Texts(np.tile(np.arange(50), 200), np.arange(0, 10_001, 50))
+    start = network.start_weights(np.arange(float(network.WORDS), 0, -1))
+    w = {k: v.copy(order="F") for k, v in start.items()}
+    assert network.train(w, [texts] * 3) == 30_000
+    assert all((w[k] != start[k]).any() for k in w)
+    assert network.score(w, texts).mean() > network.score(start, texts).mean() + 1
+
+
+def test_lookup_equals_a_dictionary():
+    words = np.array([0, 1, 5 << 40, (5 << 40) + 1, 2**63, 2**64 - 1], dtype=np.uint64)
+    counts = np.array([9, 8, 7, 6, 5, 4])
+    known = dict(zip(words.tolist(), counts.tolist()))
+    codes = np.array([*known, 2, 2**63 + 1, 2**64 - 2, 5 << 39], dtype=np.uint64)
+    place, count = Vocabulary(words, counts).find(codes)
+    assert count.tolist() == [known.get(c, 0) for c in codes.tolist()]
+    assert place[:6].tolist() == list(range(6)) and (place[6:] >= network.WORDS - 1024).all()
